@@ -18,7 +18,7 @@ from matchlake import defaults as D
 from matchlake.functions.odds import FEATURE_VARIABLES
 from matchlake.operators import features as feat
 from matchlake.operators import fixtures as fx
-from matchlake.operators import form, quotes, splits, stats
+from matchlake.operators import approx, form, quotes, splits, stats
 from matchlake.plans.tables import write_table
 from matchlake.session import cut_lineage
 from matchlake.sources import read_fixtures, read_odds
@@ -329,3 +329,13 @@ def class_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_alpha_max(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.lasso_alpha_max(FeatureBuild(spark, data_dir).matrix)
+
+
+# ---- approximate summaries --------------------------------------------------
+
+def approx_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_source_coverage(read_odds(spark, data_dir))
+
+
+def approx_odds_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_odds_quantiles(read_odds(spark, data_dir))

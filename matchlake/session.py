@@ -3,6 +3,8 @@ used to cut lineage and hold written tables."""
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -78,3 +80,9 @@ def table_path(spark: SparkSession, name: str, root: str | None = None) -> str:
 def fresh_path(spark: SparkSession, name: str, root: str | None = None) -> str:
     """A new, never used folder for one run's intermediate output."""
     return table_path(spark, f"{name}/run-{uuid.uuid4().hex}", root)
+
+
+def input_key(data_dir: str) -> str:
+    """Short stable name of an input folder, so that each input gets its own
+    default output tables."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]

@@ -7,13 +7,14 @@ import os
 
 import pytest
 
-from matchlake.plans import contest, study
+from matchlake.plans import contest, ingest, study
+from matchlake.streaming import latest_quotes, live_results
 from matchlake.plans.sql import load, names
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck
 
-QUERIES = {**{n: getattr(study, n) for n in names() if hasattr(study, n)},
-           **{n: getattr(contest, n) for n in names() if hasattr(contest, n)}}
+MODULES = [study, contest, ingest, live_results, latest_quotes]
+QUERIES = {n: getattr(m, n) for m in MODULES for n in names() if hasattr(m, n)}
 
 
 def odd_dir() -> str:
