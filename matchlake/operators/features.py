@@ -141,6 +141,15 @@ def labelled_ids(filled: DataFrame, complete_form: DataFrame,
             .join(filled.select("match_id"), "match_id", "left_semi"))
 
 
+def feature_values(filled: DataFrame, complete_form: DataFrame) -> DataFrame:
+    """(match_id, feature, value) of the filled odds features and the 71 form
+    features, for fixtures that have both."""
+    odds_long = filled.select("match_id", feature_name().alias("feature"), "value")
+    form_rows = form_long(complete_form)
+    return (odds_long.join(complete_form.select("match_id"), "match_id", "left_semi")
+            .unionByName(form_rows.join(filled.select("match_id"), "match_id", "left_semi")))
+
+
 def feature_matrix(filled: DataFrame, complete_form: DataFrame,
                    fixtures: DataFrame) -> DataFrame:
     """Long labelled feature matrix (match_id, feature, value, result,

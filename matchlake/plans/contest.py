@@ -8,6 +8,7 @@ from matchlake import defaults as D
 from matchlake.operators import fixtures as fx
 from matchlake.operators import forecasts as fc
 from matchlake.plans.tables import write_table
+from matchlake.session import input_key
 from matchlake.sources import read_fixtures, read_forecasts, read_odds
 
 DEFAULT_ENTRANT = "market_avg"
@@ -54,7 +55,7 @@ def prediction_output(spark: SparkSession, data_dir: str, entrant: str = DEFAULT
     test = fx.test_period(fixtures, D.TEST_START, D.TEST_END, D.LEAGUE_ID)
     latest = fc.latest_forecasts(read_forecasts(spark, data_dir), fixtures)
     return write_table(fc.prediction_output(test, fixtures, latest, entrant),
-                       "predictions", out_root)
+                       f"predictions/{input_key(data_dir)}", out_root)
 
 
 def bookmaker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

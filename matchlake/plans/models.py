@@ -7,19 +7,14 @@ rows (for instance when no odds source passes the coverage threshold).
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.functions.labels import AWAY_WIN, DRAW, HOME_WIN
 from matchlake.models import linear, projection, trees
 from matchlake.models.data import ModelData, model_data
-from matchlake.models.evaluation import RpsEvaluator, class_prob, class_shares, mean_rps
-from matchlake.models.tuning import cross_validate, describe, grid
+from matchlake.models.evaluation import class_prob
+from matchlake.models.tuning import describe
 from matchlake.plans.study import FeatureBuild, StudyParams
 
 PROBS = "match_id bigint, p_home double, p_draw double, p_away double"

@@ -20,7 +20,7 @@ from matchlake.operators import features as feat
 from matchlake.operators import fixtures as fx
 from matchlake.operators import approx, form, quotes, splits, stats
 from matchlake.plans.tables import write_table
-from matchlake.session import cut_lineage
+from matchlake.session import cut_lineage, input_key
 from matchlake.sources import read_fixtures, read_odds
 
 
@@ -258,7 +258,8 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The labelled long feature matrix, written as table ``feature_matrix``."""
-    return write_table(FeatureBuild(spark, data_dir).matrix, "feature_matrix", out_root)
+    return write_table(FeatureBuild(spark, data_dir).matrix,
+                       f"feature_matrix/{input_key(data_dir)}", out_root)
 
 
 def outer_join_test_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,3 +5,9 @@ from matchlake.sources.tables import (
     SchemaMismatch, read_fixtures, read_forecasts, read_landing_lines, read_odds,
     read_table, read_updates,
 )
+
+__all__ = [
+    "FIXTURES_SCHEMA", "FORECASTS_SCHEMA", "LANDING_SCHEMA", "ODDS_SCHEMA", "UPDATES_SCHEMA",
+    "SchemaMismatch", "read_fixtures", "read_forecasts", "read_landing_lines", "read_odds",
+    "read_table", "read_updates",
+]
