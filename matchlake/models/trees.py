@@ -110,16 +110,18 @@ def gbt_multiclass(data: ModelData, values: dict = GBT_GRID, n_folds: int = 8):
     the candidates, their mean and spread of fold scores, and the best index."""
     keys = list(values)
     candidates = [dict(zip(keys, combo)) for combo in itertools.product(*values.values())]
+    # Folds are numbered from 0 without gaps; fewer rows than folds use those present.
+    n_folds = min(n_folds, data.n_train)
     means, stds = [], []
     for params in candidates:
         scores = []
-        for f in range(n_folds):
+        for f in range(n_folds if n_folds >= 2 else 0):
             fit_rows = data.train.where(F.col("fold") != f)
             held = data.train.where(F.col("fold") == f)
             probs = gbt_multiclass_probabilities(gbt_one_vs_rest(fit_rows, params), held)
             scores.append(mean_rps(probs, held).first()["mean_rps"])
-        means.append(float(np.mean(scores)))
-        stds.append(float(np.std(scores)))
-    best = int(np.argmin(means))
+        means.append(float(np.mean(scores)) if scores else float("nan"))
+        stds.append(float(np.std(scores)) if scores else float("nan"))
+    best = int(np.nanargmin(means)) if not np.all(np.isnan(means)) else 0
     models = gbt_one_vs_rest(data.train, candidates[best])
     return models, candidates, means, stds, best
