@@ -220,13 +220,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
 
 def kept_parts(data: bytes, spans: list[dict] | None) -> list[bytes]:
-    """What is left of a text between its repeated spans."""
-    at, kept = 0, []
+    """What is left of a text before, between and after its runs of repeated bytes."""
+    kept, at = [], -1
     for span in sorted(spans or [], key=lambda s: s["first"]):
-        if span["first"] > at or not span["first"]:
-            kept.append(data[at : span["first"]])
+        if span["first"] > at:
+            kept.append(data[max(at, 0) : span["first"]])
         at = max(at, span["end"])
-    return [*kept, data[at:]]
+    return [*kept, data[max(at, 0) :]]
 
 
 def _rewritten(docs: DataFrame, length: int, id_col: str, text_col: str,
