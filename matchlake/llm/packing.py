@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from matchlake.llm.arrow_text import slices
-from matchlake.llm.tokens import word_encoder
+from matchlake.llm.tokens import ENCODED_TOGETHER, word_encoder
 from matchlake.session import fresh_path
 
 PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
@@ -132,7 +132,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, open_win
         encoder, windows = word_encoder(tokenizer), []
 
         def packed() -> Iterator[tuple[Window, bool]]:
-            for batch in slices(batches):
+            for batch in slices(batches, most=ENCODED_TOGETHER):
                 ids, at = encoder(batch.column(1))
                 for name, a, b in zip(batch.column(0).to_pylist(), at.tolist(), at[1:].tolist()):
                     for window in place(Piece(name, 0, b - a, ids[a:b].copy()), windows, length,

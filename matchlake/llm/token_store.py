@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from matchlake.llm.arrow_text import slices
-from matchlake.llm.tokens import word_encoder
+from matchlake.llm.tokens import ENCODED_TOGETHER, word_encoder
 
 #: Bits of a bitmap that share one entry of the rank directory.
 RANK_BITS = 512
@@ -97,7 +97,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str,
                    "doc_ids": names, "doc_ends": ends, "levels": pack(flat)}
             return pa.RecordBatch.from_pylist([row], SHARD)
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=ENCODED_TOGETHER):
             own = batch.column(0).to_pylist()
             flat, at = encoder(batch.column(1))
             done = 0

@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from matchlake.llm.words import ragged_take, split_words
 
@@ -16,7 +17,11 @@ END_ID = 2
 #: Between words that are encoded together; no word with it is encoded that way.
 MARK = "\x01"
 #: Words that one Python worker remembers with their ids.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Bytes of text encoded at once: more text repeats more words.
+ENCODED_TOGETHER = 12 << 20
+#: Marks that end many words; behind a letter or digit they are encoded apart.
+MARKS = ".,;:!?&%$*#"
 
 
 def default_tokenizer() -> str:
@@ -24,6 +29,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], WORD_VOCABULARY)
 
 
+def parted(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Words without the marks at their ends, and these marks. A word whose marks
+    don't follow a letter or digit stays whole."""
+    words = words.cast(pa.large_string())
+    stems = pc.utf8_rtrim(words, characters=MARKS)
+    stems = pc.if_else(pc.match_substring_regex(stems, r"[\p{L}\p{N}]$"), stems, words)
+    own, data = np.frombuffer(words.buffers()[1], np.int64)[words.offset :][: len(words) + 1], words.buffers()[2]
+    lengths = pc.subtract(pc.binary_length(words), pc.binary_length(stems)).to_numpy()
+    bytes_ = ragged_take(np.frombuffer(data or b"", np.uint8), own[1:] - lengths, lengths)
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    return stems, pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(ends), pa.py_buffer(bytes_))
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins across white space.
 
@@ -37,6 +55,19 @@ class WordEncoder:
         self.model = Tokenizer.from_file(path)
         self.mark = self.model.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        normalizer = self.model.normalizer
+        self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
+        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
+
+    def _folded(self, words: pa.Array) -> pa.Array:
+        """Words in lower case where the tokenizer does the same to them. It looks
+        for special tokens first, so what would turn into one is left."""
+        if not self.folds:
+            return words
+        lower = pc.ascii_lower(words)
+        for token in self.special:
+            lower = pc.if_else(pc.match_substring(lower, token), words, lower)
+        return lower
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4")
@@ -57,16 +88,21 @@ class WordEncoder:
         """All ids of the batch, each text's followed by END_ID, and where each
         text starts (one entry more than there are texts)."""
         words = split_words(texts)
-        distinct = words.distinct.to_pylist()
+        stems, marks = (part.dictionary_encode() for part in parted(self._folded(words.distinct)))
+        parts = stems.dictionary.to_pylist() + marks.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn([w for w in distinct if w not in self.known])
-        pieces = [self.known[w] for w in distinct]
-        pieces.append(np.array([END_ID], "<u4").tobytes())
+        self._learn([w for w in dict.fromkeys(parts) if w not in self.known])
+        pieces = [self.known[w] for w in parts]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        table = np.frombuffer(b"".join(pieces), "<u4")
+        # a word's ids are those of its stem and of its marks
+        pairs = np.stack([stems.indices, marks.indices.to_numpy().astype(np.int64) + len(stems.dictionary)], axis=1)
+        table = ragged_take(np.frombuffer(b"".join(pieces), "<u4"), (np.cumsum(sizes) - sizes)[pairs].ravel(),
+                            sizes[pairs].ravel())
+        table = np.append(table, np.uint32(END_ID))
+        sizes = np.append(sizes[pairs].sum(axis=1), 1)
         # the end id is one more "word" behind each text
-        codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(distinct))
+        codes = np.insert(words.codes.astype(np.int64), words.starts[1:], len(words.distinct))
         lengths = sizes[codes]
         ids = ragged_take(table, (np.cumsum(sizes) - sizes)[codes], lengths)
         before = np.concatenate([[0], np.cumsum(lengths)])
