@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +26,8 @@ from matchlake.session import fresh_path
 PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                    ("offset", pa.int64()), ("doc_tokens", pa.int64())])
 SEQUENCE = pa.schema([("sequence_id", pa.int64()), ("short", pa.bool_()),
-                      ("input_ids", pa.list_(pa.int32())), ("pieces", pa.list_(PIECE))])
-SEQUENCE_SQL = ("sequence_id long, short boolean, input_ids array<int>, pieces array<struct<"
+                      ("input_ids", pa.binary()), ("pieces", pa.list_(PIECE))])
+SEQUENCE_SQL = ("sequence_id long, short boolean, input_ids binary, pieces array<struct<"
                 "doc_id:long,start:long,length:long,offset:long,doc_tokens:long>>")
 #: Short windows poured together by one task of the second step.
 MERGED_TOGETHER = 1024
@@ -99,20 +100,19 @@ def pour(pieces: Iterator[Piece], length: int) -> Iterator[Window]:
 
 def _rows(windows: Iterator[tuple[Window, bool]], first_id: int) -> Iterator[pa.RecordBatch]:
     """Batches of sequences, numbered from ``first_id``."""
-    held: list[dict] = []
-    for number, (window, short) in enumerate(windows, first_id):
-        lengths = [len(p.ids) for p in window.pieces]
-        offsets = np.cumsum([0, *lengths]).tolist()
-        held.append({"sequence_id": number, "short": short,
-                     "input_ids": np.concatenate([p.ids for p in window.pieces]).astype(np.int32),
-                     "pieces": [{"doc_id": p.doc_id, "start": p.start, "length": n, "offset": at,
-                                 "doc_tokens": p.doc_tokens}
-                                for p, n, at in zip(window.pieces, lengths, offsets)]})
-        if len(held) == 256:
-            yield pa.RecordBatch.from_pylist(held, SEQUENCE)
-            held = []
-    if held:
-        yield pa.RecordBatch.from_pylist(held, SEQUENCE)
+    while held := list(islice(windows, 256)):
+        pieces = [p for window, _ in held for p in window.pieces]
+        lengths = np.array([len(p.ids) for p in pieces])
+        ends = np.cumsum([0, *(len(window.pieces) for window, _ in held)])
+        before = np.cumsum(lengths) - lengths
+        columns = [[p.doc_id for p in pieces], [p.start for p in pieces], lengths,
+                   before - np.repeat(before[ends[:-1]], np.diff(ends)), [p.doc_tokens for p in pieces]]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(range(first_id, first_id + len(held)), pa.int64()), pa.array([short for _, short in held]),
+            pa.array([b"".join([p.ids.tobytes() for p in window.pieces]) for window, _ in held], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(c, pa.int64()) for c in columns], fields=list(PIECE)))], schema=SEQUENCE)
+        first_id += len(held)
 
 
 def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, open_windows: int = 32,
@@ -120,7 +120,8 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, open_win
     """Encode all documents and pack their ids into sequences of at most
     ``length`` ids.
 
-    One row per sequence: ``sequence_id``, ``input_ids`` and ``pieces`` (document
+    One row per sequence: ``sequence_id``, ``input_ids`` (little-endian unsigned
+    32-bit integers) and ``pieces`` (document
     id, first id within the document, length, offset in the sequence, ids of the
     whole document). Every id, each document's end id included, stands in exactly
     one sequence. A null or empty text is its end id alone; rows that repeat an id
@@ -147,7 +148,7 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, open_win
         def pieces() -> Iterator[Piece]:
             for batch in batches:
                 for ids, own in zip(batch.column(0), batch.column(1).to_pylist()):
-                    flat = ids.values.to_numpy()
+                    flat = np.frombuffer(ids.as_buffer(), "<u4")
                     for p in own:
                         yield Piece(p["doc_id"], p["start"], p["doc_tokens"],
                                     flat[p["offset"] : p["offset"] + p["length"]])
@@ -177,7 +178,7 @@ def piece_digests(sequences: DataFrame) -> DataFrame:
             rows = []
             for number, ids, pieces in zip(batch.column(0).to_pylist(), batch.column(1),
                                            batch.column(2).to_pylist()):
-                flat = ids.values.to_numpy().astype("<u4")
+                flat = np.frombuffer(ids.as_buffer(), "<u4")
                 rows += [p | {"sequence_id": number,
                               "ids_crc32": zlib.crc32(flat[p["offset"] : p["offset"] + p["length"]])}
                          for p in pieces]

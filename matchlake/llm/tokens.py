@@ -19,7 +19,7 @@ MARK = "\x01"
 #: Words that one Python worker remembers with their ids.
 REMEMBERED = 1_000_000
 #: Bytes of text encoded at once: more text repeats more words.
-ENCODED_TOGETHER = 12 << 20
+ENCODED_TOGETHER = 8 << 20
 #: Marks that end many words; behind a letter or digit they are encoded apart.
 MARKS = ".,;:!?&%$*#"
 

@@ -135,7 +135,8 @@ def test_any_token_is_read_alone():
 
 
 def test_packing_places_every_id_once(docs, rows, encoded):
-    sequences = packing.pack_sequences(docs, default_tokenizer(), length=512, open_windows=4).collect()
+    sequences = [s.asDict() | {"input_ids": np.frombuffer(s["input_ids"], "<u4").tolist()}
+                 for s in packing.pack_sequences(docs, default_tokenizer(), length=512, open_windows=4).collect()]
     assert len({s["sequence_id"] for s in sequences}) == len(sequences)
     total = sum(map(len, encoded))
     assert sum(len(s["input_ids"]) for s in sequences) == total
