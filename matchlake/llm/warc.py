@@ -168,7 +168,9 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
                             [parsed(zlib.decompress(data[a - base : a - base + n], 31)) for a, n in group], RECORD)
                 start = end
 
-    # a range of an archive goes to one task, large archives to several
-    return (selected.select("file", "offset", "length", F.expr(f"offset div {4 * RANGE_BYTES}").alias("part"))
-            .repartition("file", "part").sortWithinPartitions("file", "offset")
+    # a range of an archive goes to one task, large archives to several; index rows are
+    # small, so the tasks are counted by what they read
+    tasks = (selected.agg(F.sum("length")).first()[0] or 0) // (2 * RANGE_BYTES) + 1
+    return (selected.select("file", "offset", "length", F.expr(f"offset div {RANGE_BYTES}").alias("part"))
+            .repartition(tasks, "file", "part").sortWithinPartitions("file", "offset")
             .select("file", "offset", "length").mapInArrow(read, RECORD_SQL))
