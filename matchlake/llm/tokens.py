@@ -16,10 +16,10 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 #: Between words that are encoded together; no word with it is encoded that way.
 MARK = "\x01"
-#: Words that one Python worker remembers with their ids.
-REMEMBERED = 1_000_000
+#: New words after which a worker forgets those that it hasn't met since the last time.
+REMEMBERED = 250_000
 #: Bytes of text encoded at once: more text repeats more words.
-ENCODED_TOGETHER = 8 << 20
+ENCODED_TOGETHER = 6 << 20
 #: Marks that end many words; behind a letter or digit they are encoded apart.
 MARKS = ".,;:!?&%$*#"
 
@@ -55,6 +55,7 @@ class WordEncoder:
         self.model = Tokenizer.from_file(path)
         self.mark = self.model.encode(MARK, add_special_tokens=False).ids
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         normalizer = self.model.normalizer
         self.folds = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
@@ -91,8 +92,10 @@ class WordEncoder:
         stems, marks = (part.dictionary_encode() for part in parted(self._folded(words.distinct)))
         parts = stems.dictionary.to_pylist() + marks.dictionary.to_pylist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn([w for w in dict.fromkeys(parts) if w not in self.known])
+            self.known, self.earlier = {}, self.known
+        new = [w for w in dict.fromkeys(parts) if w not in self.known]
+        self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self.known])
         pieces = [self.known[w] for w in parts]
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         # a word's ids are those of its stem and of its marks
