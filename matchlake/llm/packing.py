@@ -126,8 +126,8 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, open_win
     whole document). Every id, each document's end id included, stands in exactly
     one sequence. A null or empty text is its end id alone; rows that repeat an id
     or have none are packed like others; other columns are ignored; an empty table
-    gives no sequence. The packed rows are written to the shared folder once, so
-    that the second step does not encode the texts again."""
+    gives no sequence. The sequences are written to the shared folder, so that
+    neither the second step nor a later reader encodes the texts again."""
 
     def first_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, windows = word_encoder(tokenizer), []
@@ -157,13 +157,15 @@ def pack_sequences(docs: DataFrame, tokenizer: str, length: int = 4096, open_win
                      SECOND_STEP + (TaskContext.get().partitionId() << 32))
 
     spark = docs.sparkSession
-    path = fresh_path(spark, "packed_sequences")
+    path, rest = fresh_path(spark, "packed_sequences"), fresh_path(spark, "packed_sequences")
     (docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
      .mapInArrow(first_step, SEQUENCE_SQL).write.parquet(path))
     packed = spark.read.schema(SEQUENCE_SQL).parquet(path)
     short = packed.where("short")
     tasks = short.count() // MERGED_TOGETHER + 1
-    poured = short.select("input_ids", "pieces").repartition(tasks).mapInArrow(second_step, SEQUENCE_SQL)
+    (short.select("input_ids", "pieces").repartition(tasks).mapInArrow(second_step, SEQUENCE_SQL)
+     .write.parquet(rest))
+    poured = spark.read.schema(SEQUENCE_SQL).parquet(rest)
     return packed.where("not short").unionByName(poured).drop("short")
 
 
