@@ -21,6 +21,7 @@ class ModelData:
     test: DataFrame
     names: list[str]       # feature names in vector order
     n_train: int
+    n_folds: int
 
     @property
     def empty(self) -> bool:
@@ -47,4 +48,4 @@ def model_data(matrix: DataFrame, split: DataFrame, n_folds: int = 8,
                                                                                  "plain_fold")
         train = cut_lineage(train.join(folds.select("match_id", "fold"), "match_id")
                             .join(plain, "match_id"))
-    return ModelData(rows, train, rows.where(F.col("split") == "test"), names, n_train)
+    return ModelData(rows, train, rows.where(F.col("split") == "test"), names, n_train, n_folds)

@@ -24,12 +24,13 @@ SEED = 42
 # count, leaf size 5; boosted trees over step size, depth and rounds; single
 # trees over leaf size and a split-gain threshold.
 RF_CLASSIFIER_GRID = {"numTrees": [500], "featureSubsetStrategy": ["sqrt", "log2", "15", "25", "40"],
-                      "minInstancesPerNode": [5], "maxDepth": [10]}
+                      "minInstancesPerNode": [5], "maxDepth": [20]}
 RF_REGRESSOR_GRID = {"numTrees": [500], "featureSubsetStrategy": ["sqrt", "log2", "15", "25", "40"],
-                     "minInstancesPerNode": [5], "maxDepth": [4, 10]}
+                     "minInstancesPerNode": [5], "maxDepth": [4, 20]}
 GBT_GRID = {"stepSize": [0.05, 0.1, 0.2], "maxDepth": [2, 4, 6], "maxIter": [100, 250, 500],
             "subsamplingRate": [0.7]}
-DT_GRID = {"minInstancesPerNode": [5, 10, 15], "minInfoGain": [0.0, 0.2, 0.6]}
+DT_GRID = {"minInstancesPerNode": [5, 10, 15], "minInfoGain": [0.0, 0.02, 0.1, 0.2, 0.6],
+           "maxDepth": [3, 20]}
 
 
 def probabilities(model, rows: DataFrame) -> DataFrame:
@@ -44,20 +45,20 @@ def rf_classifier(data: ModelData, values: dict = RF_CLASSIFIER_GRID,
                   train_scores: bool = False) -> Tuned:
     est = RandomForestClassifier(labelCol="result", featuresCol="features", seed=SEED)
     return cross_validate(est, grid(est, values), RpsEvaluator(labelCol="result"),
-                          data.train, "fold", 8, train_scores=train_scores)
+                          data.train, "fold", data.n_folds, train_scores=train_scores)
 
 
 def rf_regressor(data: ModelData, values: dict = RF_REGRESSOR_GRID) -> Tuned:
     est = RandomForestRegressor(labelCol="total_score", featuresCol="features", seed=SEED)
     ev = RegressionEvaluator(labelCol="total_score", metricName="mse")
-    return cross_validate(est, grid(est, values), ev, data.train, "plain_fold", 8)
+    return cross_validate(est, grid(est, values), ev, data.train, "plain_fold", data.n_folds)
 
 
 def gbt_over(data: ModelData, values: dict = GBT_GRID) -> Tuned:
     """Boosted trees for over 2.5 goals, chosen by log loss over stratified folds."""
     est = GBTClassifier(labelCol="over", featuresCol="features", seed=SEED)
     ev = MulticlassClassificationEvaluator(labelCol="over", metricName="logLoss")
-    return cross_validate(est, grid(est, values), ev, data.train, "fold", 8)
+    return cross_validate(est, grid(est, values), ev, data.train, "fold", data.n_folds)
 
 
 def gbt_regressor(data: ModelData, values: dict = GBT_GRID) -> Tuned:
@@ -65,7 +66,7 @@ def gbt_regressor(data: ModelData, values: dict = GBT_GRID) -> Tuned:
     ev = RegressionEvaluator(labelCol="total_score", metricName="mse")
     vals = {k: v for k, v in values.items() if k != "subsamplingRate"} | {
         "subsamplingRate": values.get("subsamplingRate", [1.0])}
-    return cross_validate(est, grid(est, vals), ev, data.train, "plain_fold", 8)
+    return cross_validate(est, grid(est, vals), ev, data.train, "plain_fold", data.n_folds)
 
 
 def dt_over(data: ModelData, values: dict = DT_GRID) -> Tuned:
@@ -73,13 +74,13 @@ def dt_over(data: ModelData, values: dict = DT_GRID) -> Tuned:
     est = DecisionTreeClassifier(labelCol="over", featuresCol="features", impurity="gini",
                                  seed=SEED)
     ev = MulticlassClassificationEvaluator(labelCol="over", metricName="accuracy")
-    return cross_validate(est, grid(est, values), ev, data.train, "fold", 8)
+    return cross_validate(est, grid(est, values), ev, data.train, "fold", data.n_folds)
 
 
 def dt_regressor(data: ModelData, values: dict = DT_GRID) -> Tuned:
     est = DecisionTreeRegressor(labelCol="total_score", featuresCol="features", seed=SEED)
     ev = RegressionEvaluator(labelCol="total_score", metricName="mse")
-    return cross_validate(est, grid(est, values), ev, data.train, "plain_fold", 8)
+    return cross_validate(est, grid(est, values), ev, data.train, "plain_fold", data.n_folds)
 
 
 def gbt_one_vs_rest(train: DataFrame, params: dict) -> list:
@@ -104,14 +105,14 @@ def gbt_multiclass_probabilities(models: list, rows: DataFrame) -> DataFrame:
                                        for n in ("p_home", "p_draw", "p_away")])
 
 
-def gbt_multiclass(data: ModelData, values: dict = GBT_GRID, n_folds: int = 8):
+def gbt_multiclass(data: ModelData, values: dict = GBT_GRID):
     """Grid-searched one-vs-rest boosted trees, chosen by mean rps over the
     stratified folds. Returns the three models refitted on all training rows,
     the candidates, their mean and spread of fold scores, and the best index."""
     keys = list(values)
     candidates = [dict(zip(keys, combo)) for combo in itertools.product(*values.values())]
     # Folds are numbered from 0 without gaps; fewer rows than folds use those present.
-    n_folds = min(n_folds, data.n_train)
+    n_folds = min(data.n_folds, data.n_train)
     means, stds = [], []
     for params in candidates:
         scores = []

@@ -8,7 +8,7 @@ plans narrow and the schema fixed. A wide layout is produced only on request.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions.odds import FEATURE_VARIABLES, STATS, column_name, safe_name
@@ -18,10 +18,6 @@ from matchlake.operators.quotes import SNAPSHOT, pivot_quotes, probability_colum
 
 FEATURE_KEY = ["odd_bookmakers", "variable", "stat"]
 
-# Largest kept-feature list that is broadcast to every task when filling gaps;
-# a longer list is joined by shuffle (with adaptive skew handling) instead.
-MAX_BROADCAST_FEATURES = 200_000
-
 
 def _stat_columns(p: str) -> dict[str, F.Column]:
     x = F.col(p)
@@ -73,8 +69,7 @@ def feature_null_filter(features: DataFrame, na_ratio: float) -> DataFrame:
                    < F.lit(na_ratio) * F.col("n_rows")))
 
 
-def odds_features_filled(features: DataFrame, kept: DataFrame, means: DataFrame,
-                         broadcast_kept: bool = True) -> DataFrame:
+def odds_features_filled(features: DataFrame, kept: DataFrame, means: DataFrame) -> DataFrame:
     """Every kept feature of every fixture: the source's own value, else the
     fixture's mean over sources of the same (variable, stat). Fixtures left
     with a gap are dropped whole.
@@ -82,10 +77,9 @@ def odds_features_filled(features: DataFrame, kept: DataFrame, means: DataFrame,
     Candidate rows come from an equi-join of the fixture means with the kept
     features on (variable, stat): a fixture without a mean for some kept
     (variable, stat) has a gap there, and is dropped because it ends with
-    fewer rows than there are kept features."""
+    fewer values than there are kept features. ``kept`` should be a written table:
+    the planner then knows its size and broadcasts it while it is small."""
     kept_f = kept.select(*FEATURE_KEY)
-    if broadcast_kept:
-        kept_f = F.broadcast(kept_f)
     n_kept = kept.select(F.count("*")).scalar()
     candidates = means.select("match_id", "variable", "stat", F.col("value").alias("mean_value"))
     rows = (candidates.join(kept_f, ["variable", "stat"])
@@ -93,24 +87,40 @@ def odds_features_filled(features: DataFrame, kept: DataFrame, means: DataFrame,
                   ["match_id", *FEATURE_KEY], "left")
             .select("match_id", *FEATURE_KEY,
                     F.coalesce("value", "mean_value").alias("value")))
-    complete = (rows.where(F.col("value").isNotNull()).groupBy("match_id")
-                .agg(F.count("*").alias("n")).where(F.col("n") == n_kept)
-                .select("match_id"))
-    return rows.join(complete, "match_id", "left_semi")
+    # a fixture has at most one row per kept feature
+    n_values = F.count("value").over(Window.partitionBy("match_id"))
+    return rows.withColumn("n_values", n_values).where(F.col("n_values") == n_kept).drop("n_values")
 
 
 def odds_features_wide(filled: DataFrame, names: list[str]) -> DataFrame:
     """One row per fixture, a column ``{source}_{variable}_{stat}`` per kept
-    feature with characters outside [0-9A-Za-z_] replaced by '_'.
+    feature with characters outside [0-9A-Za-z_] replaced by '_'. Names that are then
+    equal but for case are numbered (see ``wide_columns``).
 
     ``names`` is the kept-feature name list (a small dimension, not data)."""
-    cols = {n: safe_name(n) for n in names}
-    clash = len(set(cols.values())) != len(cols)
-    if clash:
-        raise ValueError("feature names collide after sanitising")
-    named = filled.select("match_id", feature_name().alias("feature"), "value")
-    return (named.groupBy("match_id").pivot("feature", names).agg(F.first("value"))
-            .select("match_id", *[F.col(f"`{n}`").alias(cols[n]) for n in names]))
+    cols = wide_columns(names)
+    # pivoted under the final names: two source names may differ in case only
+    renamed = {n: c for n, c in cols.items() if n != c}
+    feature = feature_name()
+    if renamed:
+        feature = F.coalesce(F.create_map(*(F.lit(x) for pair in renamed.items() for x in pair))[feature], feature)
+    named = filled.select("match_id", feature.alias("feature"), "value")
+    return named.groupBy("match_id").pivot("feature", list(cols.values())).agg(F.first("value"))
+
+
+def wide_columns(names: list[str]) -> dict[str, str]:
+    """Column name of each feature. Of names that clash, the first in code-point order
+    keeps its column name and the others get the suffixes _2, _3 and so on."""
+    cols: dict[str, str] = {}
+    taken: set[str] = set()
+    for name in sorted(names):
+        column, k = safe_name(name), 1
+        while column.lower() in taken:
+            k += 1
+            column = f"{safe_name(name)}_{k}"
+        taken.add(column.lower())
+        cols[name] = column
+    return {n: cols[n] for n in names}
 
 
 def feature_name() -> F.Column:

@@ -110,9 +110,18 @@ def shortest_decimal(x: Column) -> Column:
     """Plain decimal text of a double with the fewest digits that read back
     to it (0.25, 0.1, 0.0005); 'NaN' for null."""
     text = x.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(
-        x.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ".0")
-    return F.when(x.isNull(), F.lit("NaN")).when(text.contains("E"), plain).otherwise(text)
+    # Very small and very large values read like 1.25E-4: the point is moved in the text,
+    # so that no digit is lost.
+    sign, whole, part, power = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i) for i in range(1, 5))
+    digits = F.concat(whole, F.when(part == "0", F.lit("")).otherwise(part))
+    power = power.try_cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(sign, F.substring(padded, F.lit(1), power + 1), F.lit("."),
+                     F.when(rest == "", F.lit("0")).otherwise(rest))
+    return (F.when(x.isNull(), F.lit("NaN")).when(~text.contains("E"), text)
+            .when(power < 0, small).otherwise(large))
 
 
 def submission_string(forecasts: DataFrame, fixtures: DataFrame, start: str, end: str,

@@ -10,12 +10,6 @@ from matchlake.operators.fixtures import distinct_fixtures, is_played
 from matchlake.operators.ranking import global_row_number
 
 
-def matrix_fixtures(matrix: DataFrame) -> DataFrame:
-    """One row per fixture of a long feature matrix with its labels."""
-    return matrix.select("match_id", "result", "total_score", "over_under").dropDuplicates(
-        ["match_id"])
-
-
 def chrono_split(ids: DataFrame, fixtures: DataFrame, test_share: float = 0.2) -> DataFrame:
     """Label the last round(n * test_share) fixtures by (kick-off, match_id)
     'test', the others 'train'."""

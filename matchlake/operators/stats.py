@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchlake.operators.splits import matrix_fixtures
+from matchlake.session import cut_lineage
 
 
-def class_weights(matrix: DataFrame) -> DataFrame:
-    """n / (K * n_class) per present result class."""
-    fx = matrix_fixtures(matrix)
+def class_weights(fx: DataFrame) -> DataFrame:
+    """n / (K * n_class) per result class of the labelled fixtures ``fx``."""
     per = fx.groupBy("result").agg(F.count("*").alias("n_class"))
     n = fx.select(F.count("*")).scalar()
     k = fx.select(F.count_distinct("result")).scalar()
@@ -33,7 +32,8 @@ def feature_moments(matrix: DataFrame) -> DataFrame:
 
 def standardize(matrix: DataFrame) -> DataFrame:
     """z = (value - mean) / population sd per feature; value - mean when sd is 0."""
-    m = feature_moments(matrix)
+    # one row per feature: sent to every task, as the matrix has few features to deal by
+    m = F.broadcast(cut_lineage(feature_moments(matrix)))
     z = F.when(F.col("sd") == 0, F.col("value") - F.col("mean")).otherwise(
         (F.col("value") - F.col("mean")) / F.col("sd"))
     return matrix.join(m, "feature").select("match_id", "feature", z.alias("z"))
@@ -105,7 +105,7 @@ def _partial_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     p = g.shape[0]
     iu, ju = np.triu_indices(p)
     yield pd.DataFrame({"i": iu.astype("int32"), "j": ju.astype("int32"),
-                        "s": g[iu, ju], "n": np.zeros(len(iu), dtype="int64")})
+                        "s": g[iu, ju], "n": np.full(len(iu), n, dtype="int64")})
     yield pd.DataFrame({"i": np.arange(p, dtype="int32"), "j": np.full(p, -1, dtype="int32"),
                         "s": s, "n": np.full(p, n, dtype="int64")})
 
@@ -119,11 +119,10 @@ def gram_matrix(matrix: DataFrame) -> DataFrame:
     index = feature_index(matrix)
     rows = dense_rows(matrix, index).select("x")
     partial = rows.mapInPandas(_partial_gram, GRAM_SCHEMA)
-    n = rows.select(F.count("*")).scalar()
-    sums = partial.groupBy("i", "j").agg(F.sum("s").alias("sum_xx"))
+    sums = partial.groupBy("i", "j").agg(F.sum("s").alias("sum_xx"), F.sum("n").alias("n"))
     names_i = index.select(F.col("idx").alias("i"), F.col("feature").alias("feature_i"))
     names_j = index.select(F.col("idx").alias("j"), F.col("feature").alias("feature_j"))
     return (sums.join(F.broadcast(names_i), "i")
             .join(F.broadcast(names_j), "j", "left")
             .select("feature_i", F.coalesce("feature_j", F.lit("")).alias("feature_j"),
-                    "sum_xx", n.alias("n")))
+                    "sum_xx", "n"))

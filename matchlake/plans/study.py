@@ -2,8 +2,8 @@
 
 ``FeatureBuild`` holds the stages from raw odds and fixtures to the labelled
 feature matrix; each stage is built once per object. The odds features, which
-feed the source means, the null filter and the gap filling, are saved to the
-checkpoint folder once, as is the finished matrix, which feeds many jobs.
+feed the source means, the null filter and the gap filling, are written as a
+Parquet table once, as is the finished matrix, which feeds many jobs.
 """
 
 from __future__ import annotations
@@ -43,6 +43,10 @@ class FeatureBuild:
     spark: SparkSession
     data_dir: str
     params: StudyParams = field(default_factory=StudyParams)
+    out_root: str | None = None
+
+    def _written(self, df: DataFrame, name: str) -> DataFrame:
+        return write_table(df, f"{name}/{input_key(self.data_dir)}", self.out_root)
 
     @cached_property
     def odds(self) -> DataFrame:
@@ -60,11 +64,11 @@ class FeatureBuild:
 
     @cached_property
     def features(self) -> DataFrame:
-        return cut_lineage(feat.odds_features(self.odds, self.sources))
+        return self._written(feat.odds_features(self.odds, self.sources), "odds_features")
 
     @cached_property
     def kept(self) -> DataFrame:
-        return feat.feature_null_filter(self.features, self.params.na_ratio)
+        return self._written(feat.feature_null_filter(self.features, self.params.na_ratio), "kept_features")
 
     @cached_property
     def means(self) -> DataFrame:
@@ -72,9 +76,7 @@ class FeatureBuild:
 
     @cached_property
     def filled(self) -> DataFrame:
-        kept = cut_lineage(self.kept)
-        small = kept.count() <= feat.MAX_BROADCAST_FEATURES
-        return feat.odds_features_filled(self.features, kept, self.means, broadcast_kept=small)
+        return feat.odds_features_filled(self.features, self.kept, self.means)
 
     @cached_property
     def complete_form(self) -> DataFrame:
@@ -82,12 +84,13 @@ class FeatureBuild:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return cut_lineage(feat.feature_matrix(self.filled, self.complete_form, self.fixtures))
+        return self._written(feat.feature_matrix(self.filled, self.complete_form, self.fixtures),
+                             "feature_matrix")
 
     @cached_property
     def labelled(self) -> DataFrame:
         """One row per matrix fixture: match_id, result, total_score, over_under."""
-        return cut_lineage(splits.matrix_fixtures(self.matrix))
+        return self._written(feat.labelled_ids(self.filled, self.complete_form, self.fixtures), "labelled")
 
     @cached_property
     def split(self) -> DataFrame:
@@ -245,8 +248,7 @@ def odds_features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     The kept-feature names are a small dimension (sources x 65 at most) and
     are read to name the columns."""
     b = FeatureBuild(spark, data_dir)
-    kept = cut_lineage(b.kept.select(feat.feature_name().alias("name")))
-    names = sorted(r["name"] for r in kept.collect())
+    names = sorted(r["name"] for r in b.kept.select(feat.feature_name().alias("name")).collect())
     return feat.odds_features_wide(b.filled, names)
 
 
@@ -258,8 +260,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_matrix(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """The labelled long feature matrix, written as table ``feature_matrix``."""
-    return write_table(FeatureBuild(spark, data_dir).matrix,
-                       f"feature_matrix/{input_key(data_dir)}", out_root)
+    return FeatureBuild(spark, data_dir, out_root=out_root).matrix
 
 
 def outer_join_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +314,7 @@ def mse_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.class_weights(FeatureBuild(spark, data_dir).matrix)
+    return stats.class_weights(FeatureBuild(spark, data_dir).labelled)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,23 +40,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, memory: str = "8g
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder named by ``spark.checkpoint.dir``, the same in every
+    session with that setting, so that written tables and saved progress are found
+    again. (Checkpoints themselves go to a subfolder that each session names anew.)
 
     On a cluster it must be configured (a machine-local folder would vanish with
     an executor). In local mode an unset folder is replaced by a new temporary
     one, because every process there shares one disk."""
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
     conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
-                "before running jobs that cut lineage or write tables")
-        conf = tempfile.mkdtemp(prefix="matchlake-ckpt-")
-    sc.setCheckpointDir(conf)
+    d = sc.getCheckpointDir()
+    if conf and not d:
+        sc.setCheckpointDir(conf)
+    if conf or d:
+        return (conf or d).rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
+            "before running jobs that cut lineage or write tables")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="matchlake-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -3,8 +3,8 @@
 Everything is a built-in column expression: a line is split on commas that lie
 outside double quotes, quoted fields lose their quotes (a doubled quote inside
 stands for one), and each field is checked and cast. Line 1 of a file is its
-header and is checked against the expected columns; a file whose header
-differs sends all its records to quarantine.
+header. Fixture records must be in header order, so a fixtures file whose header
+differs sends all its records to quarantine; odds records are judged by their fields.
 """
 
 from __future__ import annotations
@@ -20,22 +20,22 @@ FIXTURE_COLUMNS = ["match_id", "epoch", "league_id", "match_status", "match_home
 # A comma followed by an even number of double quotes up to the end of the
 # line lies outside any quoted field.
 OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 BOM = "﻿"
 
 
 def clean_line(line: Column) -> Column:
     """Drop one trailing carriage return and a leading byte-order mark."""
-    return F.regexp_replace(F.regexp_replace(line, "\r$", ""), f"^{BOM}", "")
+    return F.regexp_replace(F.regexp_replace(line, r"\r\z", ""), f"^{BOM}", "")
 
 
 def csv_fields(line: Column) -> Column:
     """The fields of one CSV line as an array of strings, quotes removed."""
     raw = F.split(line, OUTSIDE_QUOTES_COMMA, -1)
     return F.transform(raw, lambda f: F.when(
-        f.rlike('^".*"$'),
-        F.regexp_replace(F.regexp_extract(f, '^"(.*)"$', 1), '""', '"')).otherwise(f))
+        f.rlike(r'^".*"\z'),
+        F.regexp_replace(F.regexp_extract(f, r'^"(.*)"\z', 1), '""', '"')).otherwise(f))
 
 
 def _int(f: Column) -> Column:
@@ -73,8 +73,7 @@ def parse_odds_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "header_ok", F.size(f).alias("n_fields"),
         _int(f[0]).alias("match_id"), f[1].alias("odd_bookmakers"),
         _int(f[2]).alias("odd_epoch"), f[3].alias("variable"), _dec(f[4]).alias("value"))
-    reason = (F.when(~F.col("header_ok"), F.lit("unexpected_header"))
-              .when(F.col("n_fields") != 5, F.lit("field_count"))
+    reason = (F.when(F.col("n_fields") != 5, F.lit("field_count"))
               .when(F.col("match_id").isNull(), F.lit("bad_match_id"))
               .when(F.coalesce(F.length("odd_bookmakers"), F.lit(0)) == 0, F.lit("empty_source"))
               .when(F.col("odd_epoch").isNull(), F.lit("bad_epoch"))
@@ -92,9 +91,9 @@ def parse_fixture_lines(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", "header_ok", F.size(f).alias("n_fields"),
         _int(f[0]).alias("match_id"), _int(f[1]).alias("epoch"), _int(f[2]).alias("league_id"),
         f[3].alias("match_status"), _int(f[4]).alias("match_hometeam_id"),
-        f[5].alias("match_hometeam_name"), _int(f[6]).cast("int").alias("match_hometeam_score"),
+        f[5].alias("match_hometeam_name"), _int(f[6]).try_cast("int").alias("match_hometeam_score"),
         _int(f[7]).alias("match_awayteam_id"), f[8].alias("match_awayteam_name"),
-        _int(f[9]).cast("int").alias("match_awayteam_score"))
+        _int(f[9]).try_cast("int").alias("match_awayteam_score"))
     ints = ["match_id", "epoch", "league_id", "match_hometeam_id", "match_hometeam_score",
             "match_awayteam_id", "match_awayteam_score"]
     reason = F.when(~F.col("header_ok"), F.lit("unexpected_header")).when(

@@ -43,14 +43,14 @@ def test_grouped_moments_match_numpy(spark):
     for k in CLASSES:
         xk = x[y == k]
         assert got[k].n == len(xk)
-        np.testing.assert_allclose(got[k].sx, xk.sum(axis=0), rtol=1e-12)
-        np.testing.assert_allclose(got[k].sxx, xk.T @ xk, rtol=1e-12)
+        np.testing.assert_allclose(got[k].sums, xk.sum(axis=0), rtol=1e-12)
+        np.testing.assert_allclose(got[k].cov(), np.cov(xk.T, ddof=0), rtol=1e-12, atol=1e-13)
     whole = total(got)
     np.testing.assert_allclose(whole.cov(ddof=1), np.cov(x, rowvar=False), atol=1e-12)
 
 
 def _moments(a: np.ndarray) -> Moments:
-    return Moments(float(len(a)), a.sum(axis=0), a.T @ a)
+    return Moments(float(len(a)), a.sum(axis=0), a.T @ a, np.zeros(a.shape[1]))
 
 
 def test_lasso_matches_proximal_gradient(spark):
@@ -160,7 +160,7 @@ def _model_data(df) -> ModelData:
     rows = df.withColumn("features", array_to_vector("x"))
     train = rows.where(F.col("match_id") % 4 != 0)
     test = rows.where(F.col("match_id") % 4 == 0)
-    return ModelData(rows, train, test, ["a", "b", "c", "d"], train.count())
+    return ModelData(rows, train, test, ["a", "b", "c", "d"], train.count(), 8)
 
 
 def test_ordinal_logit_learns_ordered_classes(spark):
