@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, RandomForestClassifier,
+    DecisionTreeClassifier, GBTClassificationModel, GBTClassifier, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -17,6 +20,7 @@ from matchlake.functions.labels import AWAY_WIN, DRAW, HOME_WIN
 from matchlake.models.data import ModelData
 from matchlake.models.evaluation import RpsEvaluator, class_prob, mean_rps
 from matchlake.models.tuning import Tuned, cross_validate, grid
+from matchlake.session import cut_lineage
 
 SEED = 42
 
@@ -28,7 +32,11 @@ RF_CLASSIFIER_GRID = {"numTrees": [500], "featureSubsetStrategy": ["sqrt", "log2
 RF_REGRESSOR_GRID = {"numTrees": [500], "featureSubsetStrategy": ["sqrt", "log2", "15", "25", "40"],
                      "minInstancesPerNode": [5], "maxDepth": [4, 20]}
 GBT_GRID = {"stepSize": [0.05, 0.1, 0.2], "maxDepth": [2, 4, 6], "maxIter": [100, 250, 500],
-            "subsamplingRate": [0.7]}
+            "subsamplingRate": [0.7], "featureSubsetStrategy": ["0.7"], "minInstancesPerNode": [11]}
+#: Boosted fits that run at the same time. One fit is a long row of small jobs.
+SEARCH_THREADS = 8
+#: Training rows per task: a round's tasks should do more than start.
+ROWS_PER_TASK = 10_000
 DT_GRID = {"minInstancesPerNode": [5, 10, 15], "minInfoGain": [0.0, 0.02, 0.1, 0.2, 0.6],
            "maxDepth": [3, 20]}
 
@@ -54,19 +62,19 @@ def rf_regressor(data: ModelData, values: dict = RF_REGRESSOR_GRID) -> Tuned:
     return cross_validate(est, grid(est, values), ev, data.train, "plain_fold", data.n_folds)
 
 
-def gbt_over(data: ModelData, values: dict = GBT_GRID) -> Tuned:
+def gbt_over(data: ModelData, values: dict = GBT_GRID) -> BoostedSearch:
     """Boosted trees for over 2.5 goals, chosen by log loss over stratified folds."""
-    est = GBTClassifier(labelCol="over", featuresCol="features", seed=SEED)
     ev = MulticlassClassificationEvaluator(labelCol="over", metricName="logLoss")
-    return cross_validate(est, grid(est, values), ev, data.train, "fold", data.n_folds)
+    return search_boosted(
+        data, "fold", values, lambda rows, p: [GBTClassifier(labelCol="over", seed=SEED, **p).fit(rows)],
+        lambda models, rows: ev.evaluate(models[0].transform(rows)))
 
 
-def gbt_regressor(data: ModelData, values: dict = GBT_GRID) -> Tuned:
-    est = GBTRegressor(labelCol="total_score", featuresCol="features", seed=SEED)
+def gbt_regressor(data: ModelData, values: dict = GBT_GRID) -> BoostedSearch:
     ev = RegressionEvaluator(labelCol="total_score", metricName="mse")
-    vals = {k: v for k, v in values.items() if k != "subsamplingRate"} | {
-        "subsamplingRate": values.get("subsamplingRate", [1.0])}
-    return cross_validate(est, grid(est, vals), ev, data.train, "plain_fold", data.n_folds)
+    return search_boosted(
+        data, "plain_fold", values, lambda rows, p: [GBTRegressor(labelCol="total_score", seed=SEED, **p).fit(rows)],
+        lambda models, rows: ev.evaluate(models[0].transform(rows)))
 
 
 def dt_over(data: ModelData, values: dict = DT_GRID) -> Tuned:
@@ -105,24 +113,67 @@ def gbt_multiclass_probabilities(models: list, rows: DataFrame) -> DataFrame:
                                        for n in ("p_home", "p_draw", "p_away")])
 
 
-def gbt_multiclass(data: ModelData, values: dict = GBT_GRID):
+def gbt_multiclass(data: ModelData, values: dict = GBT_GRID) -> BoostedSearch:
     """Grid-searched one-vs-rest boosted trees, chosen by mean rps over the
-    stratified folds. Returns the three models refitted on all training rows,
-    the candidates, their mean and spread of fold scores, and the best index."""
-    keys = list(values)
-    candidates = [dict(zip(keys, combo)) for combo in itertools.product(*values.values())]
-    # Folds are numbered from 0 without gaps; fewer rows than folds use those present.
-    n_folds = min(data.n_folds, data.n_train)
-    means, stds = [], []
-    for params in candidates:
-        scores = []
-        for f in range(n_folds if n_folds >= 2 else 0):
-            fit_rows = data.train.where(F.col("fold") != f)
-            held = data.train.where(F.col("fold") == f)
-            probs = gbt_multiclass_probabilities(gbt_one_vs_rest(fit_rows, params), held)
-            scores.append(mean_rps(probs, held).first()["mean_rps"])
-        means.append(float(np.mean(scores)) if scores else float("nan"))
-        stds.append(float(np.std(scores)) if scores else float("nan"))
-    best = int(np.nanargmin(means)) if not np.all(np.isnan(means)) else 0
-    models = gbt_one_vs_rest(data.train, candidates[best])
-    return models, candidates, means, stds, best
+    stratified folds."""
+    return search_boosted(
+        data, "fold", values, gbt_one_vs_rest,
+        lambda models, rows: mean_rps(gbt_multiclass_probabilities(models, rows), rows).first()["mean_rps"])
+
+
+# ---- search over boosted trees ------------------------------------------------
+
+@dataclass
+class BoostedSearch:
+    """The chosen setting's models, fitted on all training rows, and the scores of all
+    settings (lower is better, nan when no fold could be scored)."""
+
+    models: list
+    candidates: list[dict]
+    means: list[float]
+    stds: list[float]
+    best: int
+
+    @property
+    def model(self):
+        return self.models[0]
+
+
+def first_rounds(model, rounds: int):
+    """The boosted model that a fit of fewer rounds would have given: boosting adds
+    trees one after another, so it is made of the first ones."""
+    java, package = model._java_obj, SparkContext._active_spark_context._jvm.org.apache.spark.ml
+    kind = (package.classification.GBTClassificationModel if isinstance(model, GBTClassificationModel)
+            else package.regression.GBTRegressionModel)
+    return type(model)(kind(java.uid(), java.trees()[:rounds], java.treeWeights()[:rounds]))
+
+
+def search_boosted(data: ModelData, fold_col: str, values: dict, fit, score) -> BoostedSearch:
+    """Score every setting of ``values`` over the folds and fit the best on all rows.
+
+    ``fit(rows, params)`` returns models and ``score(models, rows)`` a number. Settings
+    that differ in ``maxIter`` only share one fit per fold. Fits run side by side. A fold
+    is scored when it and its complement have rows; ties go to the first setting."""
+    rounds = values["maxIter"]
+    others = {k: v for k, v in values.items() if k != "maxIter"}
+    settings = [dict(zip(others, combo)) for combo in itertools.product(*others.values())]
+    train = cut_lineage(data.train.repartition(data.n_train // ROWS_PER_TASK + 1))
+    # folds are numbered from 0 without gaps
+    folds = range(data.n_folds if data.n_train > data.n_folds else data.n_train if data.n_train > 1 else 0)
+
+    def scores(job: tuple[dict, int]) -> list[float]:
+        setting, fold = job
+        held = train.where(F.col(fold_col) == fold)
+        models = fit(train.where(F.col(fold_col) != fold), setting | {"maxIter": max(rounds)})
+        return [score([first_rounds(m, n) for m in models], held) for n in rounds]
+
+    with ThreadPoolExecutor(SEARCH_THREADS) as pool:
+        found = list(pool.map(scores, itertools.product(settings, folds)))
+    found = np.array(found, float).reshape(len(settings), len(folds), len(rounds))
+    candidates = [s | {"maxIter": n} for s in settings for n in rounds]
+    if not len(folds):
+        nan = [float("nan")] * len(candidates)
+        return BoostedSearch(fit(train, candidates[0]), candidates, nan, nan, 0)
+    means, stds = found.mean(axis=1).ravel(), found.std(axis=1).ravel()
+    best = int(np.argmin(means))
+    return BoostedSearch(fit(train, candidates[best]), candidates, means.tolist(), stds.tolist(), best)

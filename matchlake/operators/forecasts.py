@@ -153,13 +153,28 @@ def prediction_output(test_fixtures: DataFrame, fixtures: DataFrame, latest: Dat
             .select("match_id", "match_hometeam_name", "match_awayteam_name", *PROBS))
 
 
-def bookmaker_baseline(odds: DataFrame, fixtures: DataFrame, league: int) -> DataFrame:
-    """Each source scored as a forecaster: rps of its closing implied
-    probabilities on played fixtures of ``league``."""
+def source_scores(odds: DataFrame, fixtures: DataFrame, league: int) -> DataFrame:
+    """``rps`` of every source's closing implied probabilities per played fixture of
+    ``league``."""
     played = played_results(fixtures).where(F.col("league_id") == league)
     closing = closing_quotes(inside_ids(odds, played))
     p = normalised_inverse([F.col("odd_1"), F.col("odd_x"), F.col("odd_2")])
-    scored = (closing.join(played.select("match_id", "result"), "match_id")
-              .withColumn("rps", rps(p[0], p[1], p[2], F.col("result"))))
-    return (scored.groupBy("odd_bookmakers")
+    return (closing.join(played.select("match_id", "epoch", "result"), "match_id")
+            .select("odd_bookmakers", "match_id", "epoch", rps(p[0], p[1], p[2], F.col("result")).alias("rps")))
+
+
+def bookmaker_baseline(odds: DataFrame, fixtures: DataFrame, league: int) -> DataFrame:
+    """Each source scored as a forecaster over all played fixtures of ``league``."""
+    return (source_scores(odds, fixtures, league).groupBy("odd_bookmakers")
             .agg(F.count("*").alias("n_matches"), F.avg("rps").alias("mean_rps")))
+
+
+def source_rps(odds: DataFrame, fixtures: DataFrame, league: int) -> DataFrame:
+    """Each source's mean score per weekly period and its rank among the period's
+    sources; means equal to nine decimals share a rank."""
+    day = utc_date(F.col("epoch"))
+    means = (source_scores(odds, fixtures, league)
+             .groupBy("odd_bookmakers", iso_year(day).alias("iso_year"), iso_week(day).alias("iso_week"))
+             .agg(F.count("*").alias("n_scored"), F.avg("rps").alias("mean_rps")))
+    order = Window.partitionBy("iso_year", "iso_week").orderBy(F.round("mean_rps", 9))
+    return means.withColumn("rank", F.rank().over(order).cast("int"))

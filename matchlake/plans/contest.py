@@ -61,3 +61,7 @@ def prediction_output(spark: SparkSession, data_dir: str, entrant: str = DEFAULT
 def bookmaker_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.bookmaker_baseline(read_odds(spark, data_dir), read_fixtures(spark, data_dir),
                                  D.LEAGUE_ID)
+
+
+def source_rps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.source_rps(read_odds(spark, data_dir), read_fixtures(spark, data_dir), D.LEAGUE_ID)

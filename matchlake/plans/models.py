@@ -47,8 +47,7 @@ def gbt_multiclass(spark: SparkSession, data_dir: str, values: dict = trees.GBT_
     _, d = _data(spark, data_dir, params)
     if d.empty:
         return _empty(spark, PROBS)
-    models, *_ = trees.gbt_multiclass(d, values)
-    return trees.gbt_multiclass_probabilities(models, d.test)
+    return trees.gbt_multiclass_probabilities(trees.gbt_multiclass(d, values).models, d.test)
 
 
 def l1_logistic(spark: SparkSession, data_dir: str,

@@ -4,6 +4,8 @@ accuracy where no closed form exists."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -173,3 +175,32 @@ def test_ordinal_logit_learns_ordered_classes(spark):
     pick = np.array([HOME_WIN, DRAW, AWAY_WIN])[s.to_numpy().argmax(axis=1)]
     truth = y[probs["match_id"].to_numpy()]
     assert np.mean(pick == truth) > 0.85
+
+
+def test_first_rounds_equal_a_shorter_fit(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.regression import GBTRegressor
+
+    from matchlake.models.trees import first_rounds
+
+    x = np.random.default_rng(5).normal(size=(200, 4))
+    rows = spark.createDataFrame([([*map(float, v)], float(v[0] + v[1] ** 2 > 1)) for v in x], "x array<double>, y double")
+    rows = rows.withColumn("features", array_to_vector("x")).repartition(2).checkpoint()
+    for kind in (GBTClassifier, GBTRegressor):
+        settings = {"labelCol": "y", "seed": 3, "subsamplingRate": 0.7, "featureSubsetStrategy": "0.7", "maxDepth": 2}
+        long, short = (kind(maxIter=n, **settings).fit(rows) for n in (12, 5))
+        got, want = ([r["prediction"] for r in m.transform(rows).collect()] for m in (first_rounds(long, 5), short))
+        np.testing.assert_allclose(got, want)
+
+
+def test_boosted_search_beats_the_class_shares(spark):
+    from matchlake.models import trees
+
+    df = spark.createDataFrame([(i, [float(i % 7), float(i % 3), 1.0, 0.5], i % 3) for i in range(90)],
+                               "match_id long, x array<double>, result int")
+    data = _model_data(df)
+    data = replace(data, train=data.train.withColumn("fold", F.floor(F.col("match_id") / 4) % 8).checkpoint())
+    values = {"stepSize": [0.1, 0.3], "maxDepth": [2], "maxIter": [2, 6]}
+    found = trees.gbt_multiclass(data, values)
+    assert len(found.candidates) == 4 and found.means[found.best] == min(found.means) < 0.15
