@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from matchlake.llm.arrow_text import slices, utf8
-from matchlake.session import fresh_path
+from matchlake.session import cut_lineage, fresh_path
 
 #: A random number for each byte value; the sum of the last 32, each shifted by its
 #: distance, is the gear hash.
@@ -90,8 +90,9 @@ def repeated_passages(docs: DataFrame, sizes: Chunking = Chunking(), least_bytes
      .mapInArrow(chunked, "doc_id long, start long, length long, digest binary").write.parquet(path))
     chunks = spark.read.parquet(path)
     place = F.struct("doc_id", "start")
-    first = (chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+    # saved first, so that Spark can split the join of a chunk with very many copies
+    first = cut_lineage(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"))
     repeats = chunks.join(first, "digest").where(place > F.col("first"))
     # chunks that follow each other make one run
     order = Window.partitionBy("doc_id").orderBy("start")

@@ -216,7 +216,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3,
     roots = connected_components(near_links(distinct, most_bits))
     rooted = (distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # saved first, so that Spark can split the join of a very large group
+    names = cut_lineage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = rooted.join(names, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

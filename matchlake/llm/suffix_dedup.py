@@ -166,8 +166,11 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
                 [*KEY, "first", "count", "gram", "span"])
 
     found = docs.mapInArrow(cut, "doc_id long, text_hash int, first long, count int, gram long, span long")
-    anchors = (found.groupBy("gram").agg(F.count("*").alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
-               .where("n > 1").select("gram", F.expr("a <> b").alias("several")))
+    # saved first: with a plain shuffle on both sides, Spark can split the join of an
+    # anchor that very many documents share
+    anchors = cut_lineage(
+        found.groupBy("gram").agg(F.count("*").alias("n"), F.min("span").alias("a"), F.max("span").alias("b"))
+        .where("n > 1").select("gram", F.expr("a <> b").alias("several")))
     path = fresh_path(docs.sparkSession, "stretches")
     found.join(anchors, "gram").write.parquet(path)
     return docs.sparkSession.read.parquet(path)

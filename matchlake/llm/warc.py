@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, functions as F
 
+from matchlake.session import cut_lineage
+
 #: Archives are closed at this size.
 ARCHIVE_BYTES = 256 << 20
 #: Ranges at most this far apart are read together, up to RANGE_BYTES at once.
@@ -94,8 +96,9 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     pages = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
                          F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     pages = pages.withColumn("digest", F.sha2(F.col("html").cast("binary"), 256))
-    first = (pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
-             .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # saved first, so that Spark can split the join of a payload with very many copies
+    first = cut_lineage(pages.where(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
+                        .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     pages = pages.join(first, "digest", "left").select(
         "page_id", "url", "html", "digest",
         F.expr("case when not page_id <=> first then first end").alias("refers_to"))

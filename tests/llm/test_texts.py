@@ -192,10 +192,10 @@ def test_benchmark_words_match_a_plain_search(spark, docs, rows):
 
 
 def test_hit_spans_are_cut_out(spark):
-    docs = spark.createDataFrame([(1, "«Say, a b c; d E» f!\nend.", 2), (2, None, 3)], "doc_id long, text string, row int")
+    docs = spark.createDataFrame([(1, "(Say, a b c; d E) f!\nénd.", 2), (2, None, 3)], "doc_id long, text string, row int")
     benchmark = spark.createDataFrame([(1, "b c D e")], "item_id long, text string")
     got = {r[0]: r[1:] for r in decontaminate.remove_spans(docs, benchmark, window=4).collect()}
-    assert got == {1: ("«Say, a end.", 2), 2: (None, 3)} or got[1][0].startswith("«Say, a ")
+    assert got == {1: ("(Say, a f!\nénd.", 2), 2: (None, 3)}
 
 
 def quality_counts(text: str | None) -> tuple:
