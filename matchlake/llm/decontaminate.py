@@ -84,11 +84,15 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, window: int = 10
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without any word inside a benchmark window. Rows that share an
-    id, or have none, go or stay together."""
-    found = find_benchmark_words(docs, benchmark, window, id_col, text_col)
-    gone = found.where(F.size("hit_words") > 0).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone")), "left_anti")
+    """The documents without any word inside a benchmark window. Every text is judged
+    by itself, also where rows share an id or have none."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    found = find_benchmark_words(docs.select(key.alias("key"), F.col(text_col).alias("text")), benchmark, window,
+                                 "key", "text")
+    gone = found.where(F.size("hit_words") > 0).select(
+        F.col("doc_id.id").alias("_gone"), F.col("doc_id.text_hash").alias("_hash")).distinct()
+    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone")) & (F.xxhash64(docs[text_col]) == F.col("_hash")),
+                     "left_anti")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10,

@@ -191,6 +191,14 @@ def test_benchmark_words_match_a_plain_search(spark, docs, rows):
     assert {r[0] for r in clean.collect()} == {i for i, *_ in want} - {i for i, _, hit, _ in want if hit}
 
 
+def test_clean_texts_stay_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, "a b c d"), (None, "clean"), (None, None), (1, "x a b c"), (1, "clean too"), (2, "clean")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    left = decontaminate.drop_contaminated(docs, benchmark, window=3)
+    assert Counter(map(tuple, left.collect())) == Counter(r for r in rows if "a b c" not in (r[1] or ""))
+
+
 def test_hit_spans_are_cut_out(spark):
     docs = spark.createDataFrame([(1, "(Say, a b c; d E) f!\nénd.", 2), (2, None, 3)], "doc_id long, text string, row int")
     benchmark = spark.createDataFrame([(1, "b c D e")], "item_id long, text string")
