@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from matchlake.llm.arrow_text import slices, utf8
 from matchlake.llm.components import connected_components
-from matchlake.session import cut_lineage
+from matchlake.session import cut_lineage, fresh_path
 
 #: Nodes under one upper node.
 FANOUT = 4
@@ -225,8 +225,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3,
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = 3,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near copies of one with a smaller id. Rows without an
-    id can't be told apart and all stay."""
-    found = near_duplicates(docs, shingle, most_bits, id_col, text_col)
-    gone = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    """The first row of each group of near copies: the one with the smallest id, rows
+    without an id last. Rows are told apart by a number, so equal rows and repeated ids
+    leave one row of each group too. The numbered rows are written to the shared folder."""
+    path = fresh_path(docs.sparkSession, "numbered_documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    found = cut_lineage(near_duplicates(rows, shingle, most_bits, "_row", text_col)
+                        .select(F.col("doc_id").alias("_row"), "component_id"))
+    order = F.struct(F.col("_id").isNull().alias("last"), "_id", "_row")
+    first = (found.join(rows.select("_row", F.col(id_col).alias("_id")), "_row")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row"))
+    gone = found.select("_row").join(first, "_row", "left_anti")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)

@@ -66,11 +66,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert got == want
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    gone = {r[0] for r, g in zip(rows, group) if r[0] is not None and r[0] != first[g]}
-    assert Counter(r[0] for r in kept.collect()) == Counter(r[0] for r in rows if r[0] not in gone)
+    assert Counter(r[0] for r in kept.collect()) == Counter(first.values())
     assert simhash.near_duplicates(docs.where("false")).collect() == []
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(spark):
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 200) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, b)], "doc_id long, text string")
+    assert Counter(map(tuple, simhash.keep_one_of_each(docs.repartition(3)).collect())) == Counter([(1, a), (2, b), (3, c)])
+
+
 def test_index_finds_all_near_fingerprints():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**64, 40, np.uint64)
