@@ -4,6 +4,10 @@ For every language, all its documents together give two reference distributions:
 of character classes, and of the language's most common words against all other
 words. A document is compared with its language by the Jensen-Shannon distance of
 both distributions. Short documents have no reliable histogram and pass.
+
+A document whose language is unknown, or has too little text for a reference, is
+compared with the nearest known language. Where none is near, its words can't be
+judged, and its characters are compared with the whole corpus, all letters alike.
 """
 
 from __future__ import annotations
@@ -46,13 +50,13 @@ class Rules(NamedTuple):
     max_repeat_percent: int = 30
     common_words: int = 50          # words of a language's reference
     judged_words: int = 50          # documents of fewer words pass the comparison
-    reference_words: int = 10_000   # languages with fewer words share one reference
+    reference_words: int = 10_000   # languages with fewer words have no reference
     max_class_distance: float = 0.3
     max_word_distance: float = 0.25
 
 
 class Reference(NamedTuple):
-    """The usual text of one language."""
+    """The usual text of one language, or of the whole corpus."""
 
     classes: np.ndarray             # share of each character class
     words: pa.Array                 # the most common words
@@ -121,6 +125,23 @@ def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((own + other) / 2 - by_chance, 0, 1))
 
 
+def word_distance(words: Words, plain: pa.Array, own: np.ndarray, known: Reference) -> np.ndarray:
+    """Distance of the texts ``own`` from the common words of a language."""
+    bins = len(known.shares)
+    place = pc.fill_null(pc.index_in(plain, known.words), bins - 1).to_numpy(zero_copy_only=False)
+    counts = np.stack([np.bincount(place[words.codes[words.starts[i] : words.starts[i + 1]]], minlength=bins)
+                       for i in own])
+    return distance(counts, known.shares)
+
+
+def letters_alike(classes: np.ndarray) -> np.ndarray:
+    """Character classes with letters beyond ASCII counted as a-z."""
+    out = classes.copy()
+    out[..., LOWER] += out[..., BEYOND]
+    out[..., BEYOND] = 0
+    return out
+
+
 def judge(texts: pa.Array, langs: pa.Array, references: dict[str, Reference],
           rules: Rules) -> dict[str, np.ndarray]:
     """The counts, distances and verdicts of a slice of texts."""
@@ -136,26 +157,28 @@ def judge(texts: pa.Array, langs: pa.Array, references: dict[str, Reference],
     by_class, plain = class_counts(data, at), plain_form(words.distinct)
     apart = np.zeros((2, len(texts)))
     names = np.array(pc.fill_null(langs.cast(pa.string()), "").to_pylist(), object)
-    for lang in set(names):
+    languages = [lang for lang in references if lang]
+    for lang in set(names).intersection(languages):
         own = np.flatnonzero(names == lang)
-        known = references.get(lang, references.get(""))
-        if known is None:
-            continue
-        bins = len(known.shares)
-        place = pc.fill_null(pc.index_in(plain, known.words), bins - 1).to_numpy(zero_copy_only=False)
-        counts = np.stack([np.bincount(place[words.codes[words.starts[i] : words.starts[i + 1]]], minlength=bins)
-                           for i in own])
-        apart[0, own] = distance(by_class[own], known.classes)
-        apart[1, own] = distance(counts, known.shares)
+        apart[0, own] = distance(by_class[own], references[lang].classes)
+        apart[1, own] = word_distance(words, plain, own, references[lang])
+    others = np.flatnonzero(~np.isin(names, languages))
+    if len(others) and references:
+        apart[0, others] = distance(letters_alike(by_class[others]), letters_alike(references[""].classes))
+        nearest = np.full(len(others), rules.max_word_distance)
+        for lang in languages:
+            found = word_distance(words, plain, others, references[lang])
+            near = found <= nearest
+            nearest[near] = apart[1, others[near]] = found[near]
+            apart[0, others[near]] = distance(by_class[others[near]], references[lang].classes)
     out["class_distance"], out["word_distance"] = apart
     usual = (apart[0] <= rules.max_class_distance) & (apart[1] <= rules.max_word_distance)
     return out | {"kept": ~out["base_failed"] & (usual | (n_words < rules.judged_words))}
 
 
 def language_references(docs: DataFrame, rules: Rules, lang_col: str, text_col: str) -> dict[str, Reference]:
-    """Reference distributions of every language, over all its documents. Languages
-    with few words, and documents without one, share the reference of the whole
-    corpus, named by an empty string."""
+    """Reference distributions of every language with enough words, over all its
+    documents, and of the whole corpus, named by an empty string."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -208,7 +231,8 @@ def quality_measures(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc
     """Per document: the counts, ``base_failed``, ``kept`` and both distances.
 
     A null text has no words and fails. Rows that repeat an id are judged one by
-    one; other columns are ignored; an empty table gives no rows."""
+    one; other columns are ignored; an empty table gives no rows. The word distance
+    is 0 where no known language is near a text of an unknown one."""
     references = language_references(docs, rules, lang_col, text_col)
     columns = [*COUNTS, "base_failed", "kept", "class_distance", "word_distance"]
 

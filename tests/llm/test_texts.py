@@ -248,6 +248,23 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert rejected == {80, 81}
 
 
+def test_good_text_of_rare_and_unknown_languages_stays(spark):
+    """Made-up texts: much of one language, a little of two others, some without a language."""
+    rng = random.Random(6)
+
+    def text(words: str) -> str:
+        return " ".join(rng.choices(words.split(), k=150))
+
+    english, french, greek = ("the of and river small house went by.", "le de et fleuve petite maison allait par.",
+                              "το του και ποτάμι μικρό σπίτι πήγε από.")
+    rows = [(text(english), "en") for _ in range(80)]
+    rows += [(text(w), lang) for w, lang in ((french, "fr"), (greek, "el"), (french, None), (greek, None), (english, None))]
+    rows += [(" ".join(f"{w.upper()}&&&" for w in text(w).split()), None) for w in (english, french)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    rejected = {r["doc_id"] for r in quality_rules.quality_measures(docs).where("not kept and not base_failed").collect()}
+    assert rejected == {85, 86}
+
+
 def test_quality_model_learns_from_whole_documents(spark):
     """Bad documents hold one shouted passage somewhere in a long text."""
     rng = random.Random(7)
