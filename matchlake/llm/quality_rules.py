@@ -3,7 +3,7 @@
 For every language, all its documents together give two reference distributions:
 of character classes, and of the language's most common words against all other
 words. A document is compared with its language by the Jensen-Shannon distance of
-both distributions. Short documents have no reliable histogram and pass.
+both distributions. A histogram of very few characters or words isn't reliable and passes.
 
 A document whose language is unknown, or has too little text for a reference, is
 compared with the nearest known language. Where none is near, its words can't be
@@ -49,7 +49,8 @@ class Rules(NamedTuple):
     min_words: int = 20
     max_repeat_percent: int = 30
     common_words: int = 50          # words of a language's reference
-    judged_words: int = 50          # documents of fewer words pass the comparison
+    judged_words: int = 50          # documents of fewer words pass the comparison of words
+    judged_chars: int = 100         # documents of fewer characters pass that of characters
     reference_words: int = 10_000   # languages with fewer words have no reference
     max_class_distance: float = 0.3
     max_word_distance: float = 0.25
@@ -172,8 +173,9 @@ def judge(texts: pa.Array, langs: pa.Array, references: dict[str, Reference],
             nearest[near] = apart[1, others[near]] = found[near]
             apart[0, others[near]] = distance(by_class[others[near]], references[lang].classes)
     out["class_distance"], out["word_distance"] = apart
-    usual = (apart[0] <= rules.max_class_distance) & (apart[1] <= rules.max_word_distance)
-    return out | {"kept": ~out["base_failed"] & (usual | (n_words < rules.judged_words))}
+    usual_classes = (apart[0] <= rules.max_class_distance) | (by_class.sum(axis=1) < rules.judged_chars)
+    usual_words = (apart[1] <= rules.max_word_distance) | (n_words < rules.judged_words)
+    return out | {"kept": ~out["base_failed"] & usual_classes & usual_words}
 
 
 def language_references(docs: DataFrame, rules: Rules, lang_col: str, text_col: str) -> dict[str, Reference]:

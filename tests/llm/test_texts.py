@@ -248,6 +248,15 @@ def test_text_unlike_its_language_is_rejected(spark):
     assert rejected == {80, 81}
 
 
+def test_characters_of_short_text_are_judged(spark):
+    rng = random.Random(6)
+    usual = [" ".join(rng.choices(["the", "of", "and", "river", "small", "house", "went", "by."], k=150)) for _ in range(80)]
+    short = " ".join(usual[0].split()[:30])
+    rows = [*usual, short, " ".join(f"{w.upper()}&&&" for w in short.split())]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(rows)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in quality_rules.quality_measures(docs).where("not kept and not base_failed").collect()] == [81]
+
+
 def test_good_text_of_rare_and_unknown_languages_stays(spark):
     """Made-up texts: much of one language, a little of two others, some without a language."""
     rng = random.Random(6)
