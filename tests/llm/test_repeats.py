@@ -81,6 +81,19 @@ def test_chunks_find_later_copies_of_long_passages(spark):
     assert left[22] == "" and left[20] == text[20] and len(left[21]) < len(text[21]) - 200
 
 
+def test_short_passages_are_found_whole_between_other_texts(spark):
+    rng = random.Random(11)
+    rows, want = [], {}
+    for i in range(0, 300, 2):
+        passage = words(rng, 51)
+        before = words(rng, rng.randint(5, 60)) + " <"
+        rows += [(i, f"{words(rng, rng.randint(5, 60))} [{passage}] {words(rng, 20)}"), (i + 1, f"{before}{passage}> {words(rng, 20)}")]
+        want[i + 1] = (i, len(before.encode()), len(passage.encode()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = chunk_dedup.repeated_passages(docs.repartition(3)).collect()
+    assert {r["doc_id"]: (r["first_doc_id"], r["start"], r["length"]) for r in found} == want
+
+
 def test_chunks_do_not_move_with_inserted_text():
     import numpy as np
 
