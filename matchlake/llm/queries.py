@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of Parquet tables.
 
 Each takes the session and the folder that holds ``documents``, ``pages``,
-``benchmark`` and ``labels``, works on the whole table and returns one row per
-document, page or piece. Tokenizer files are looked up in the folder that
+``benchmark``, ``labels`` and ``embeddings``, works on the whole table and returns
+one row per document, page, piece or vector. Tokenizer files are looked up in the folder that
 TOKENIZER_DIR names.
 """
 
@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from matchlake.llm import (chunk_dedup, decontaminate, packing, quality_model, quality_rules, simhash,
-                           suffix_dedup, token_store, unigram_count, warc)
+from matchlake.llm import (centroids, chunk_dedup, decontaminate, fill_middle, packing, quality_model,
+                           quality_rules, simhash, suffix_dedup, token_store, unigram_count, vector_links, warc)
 from matchlake.llm.tokens import default_tokenizer
 from matchlake.session import fresh_path
 
@@ -87,3 +87,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.score(docs, model).select(
         "doc_id", quality_model.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def middle_filling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder texts for filling in the middle, and digest each output and the text that
+    can be rebuilt from it."""
+    cut = fill_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster after five rounds of exact k-means with 40 centroids."""
+    found = centroids.cluster_vectors(table(spark, data_dir, "embeddings"), clusters=40, rounds=5)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ",").cast("binary"), 256).alias("centroid_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies and their group."""
+    return vector_links.near_vectors(table(spark, data_dir, "embeddings"), similarity=0.9)
