@@ -50,12 +50,13 @@ def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` bytes from every place on, ``size`` a power of two."""
+    """A hash of the ``size`` bytes from every place on."""
     value, width = VALUES[data], 1
-    while width < size:
+    while 2 * width <= size:
         value = mixed(value[:-width], value[width:])
         width *= 2
-    return value
+    rest = size - width
+    return mixed(value[:-rest], value[rest:]) if rest else value
 
 
 class Stretches(NamedTuple):
@@ -68,8 +69,10 @@ class Stretches(NamedTuple):
 
 
 def gram_size(length: int) -> int:
-    """The largest power of two up to ``length``: two grams cover a string."""
-    return 1 << length.bit_length() - 1
+    """At least half of ``length``, so that two grams cover a string, and at most three
+    quarters, so that many neighbouring strings share an anchor. Powers of two are hashed
+    fastest."""
+    return max(min(1 << ((length + 1) // 2 - 1).bit_length(), 3 * length // 4), 1)
 
 
 def stretches(data: np.ndarray, at: np.ndarray, length: int) -> Stretches:

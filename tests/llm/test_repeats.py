@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+
 from matchlake.llm import chunk_dedup, suffix_dedup
 
 
@@ -46,7 +48,7 @@ def removed(texts: list[str | None], length: int) -> list[tuple]:
 
 
 def test_removed_bytes_match_a_count_of_all_strings(spark):
-    for seed, length in ((1, 400), (2, 400), (3, 150)):
+    for seed, length in ((1, 400), (2, 257), (3, 150)):
         rows = documents(random.Random(seed))
         docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, n_bytes int")
         want = Counter((i, *r) for (i, _), r in zip(rows, removed([t for _, t in rows], length)))
@@ -54,6 +56,14 @@ def test_removed_bytes_match_a_count_of_all_strings(spark):
         assert got == want
 
 
+def test_neighbouring_strings_share_anchors_at_every_length():
+    data = np.random.default_rng(4).integers(97, 123, 20_000).astype(np.uint8)
+    for length in (2, 3, 127, 128, 129, 250, 256, 257, 400, 512, 513):
+        found = suffix_dedup.stretches(data, np.array([0, len(data)]), length)
+        assert found.count.sum() == len(data) - length + 1
+        assert len(found.first) <= 12 * len(data) / length
+
+
 def test_texts_lose_their_repeats_and_keep_other_columns(spark):
     passage = words(random.Random(5), 200)
     docs = spark.createDataFrame([(1, "one " + passage, "x"), (2, passage + " two", None), (3, "three", "y")],
