@@ -24,8 +24,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that also stand elsewhere."""
-    return suffix_dedup.remove_repeats(docs, length=400).withColumn(
+    """Documents without the strings of 250 bytes, some 45 words, that also stand
+    elsewhere. Every copy of such a string goes, also the first."""
+    return suffix_dedup.remove_repeats(docs, length=250).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
