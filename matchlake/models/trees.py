@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.functions.labels import AWAY_WIN, DRAW, HOME_WIN
+from matchlake.models import boosting
 from matchlake.models.data import ModelData
 from matchlake.models.evaluation import RpsEvaluator, class_prob, mean_rps
 from matchlake.models.tuning import Tuned, cross_validate, grid
@@ -66,14 +67,16 @@ def gbt_over(data: ModelData, values: dict = GBT_GRID) -> BoostedSearch:
     """Boosted trees for over 2.5 goals, chosen by log loss over stratified folds."""
     ev = MulticlassClassificationEvaluator(labelCol="over", metricName="logLoss")
     return search_boosted(
-        data, "fold", values, lambda rows, p: [GBTClassifier(labelCol="over", seed=SEED, **p).fit(rows)],
+        data, "over", "fold", values, lambda rows, p: [GBTClassifier(labelCol="over", seed=SEED, **p).fit(rows)],
         lambda models, rows: ev.evaluate(models[0].transform(rows)))
 
 
 def gbt_regressor(data: ModelData, values: dict = GBT_GRID) -> BoostedSearch:
+    """Boosted trees for total goals, chosen by squared error over plain folds."""
     ev = RegressionEvaluator(labelCol="total_score", metricName="mse")
     return search_boosted(
-        data, "plain_fold", values, lambda rows, p: [GBTRegressor(labelCol="total_score", seed=SEED, **p).fit(rows)],
+        data, "goals", "plain_fold", values,
+        lambda rows, p: [GBTRegressor(labelCol="total_score", seed=SEED, **p).fit(rows)],
         lambda models, rows: ev.evaluate(models[0].transform(rows)))
 
 
@@ -101,23 +104,34 @@ def gbt_one_vs_rest(train: DataFrame, params: dict) -> list:
     return models
 
 
+def class_scores(models: list, rows: DataFrame) -> DataFrame:
+    """``match_id`` and ``scores``: each model's probability of its class, or its forecast."""
+    scored, names = rows.select("match_id", "features"), []
+    for i, m in enumerate(models):
+        names.append(f"score_{i}")
+        value = class_prob(F.col("probability"), 1) if isinstance(m, GBTClassificationModel) else F.col("prediction")
+        scored = m.transform(scored).select("match_id", "features", *names[:-1], value.alias(names[-1]))
+    return scored.select("match_id", F.array(*names).alias("scores"))
+
+
+def normalised_scores(scored: DataFrame) -> DataFrame:
+    """(match_id, p_home, p_draw, p_away) from the three class scores."""
+    parts = [F.col("scores")[i] for i in range(3)]
+    total = parts[0] + parts[1] + parts[2]
+    return scored.select("match_id", *[F.when(total > 0, p / total).otherwise(F.lit(1.0 / 3)).alias(n)
+                                       for n, p in zip(("p_home", "p_draw", "p_away"), parts)])
+
+
 def gbt_multiclass_probabilities(models: list, rows: DataFrame) -> DataFrame:
     """Normalised class scores of the one-vs-rest models."""
-    scored = rows.select("match_id", "features")
-    for name, m in zip(("p_home", "p_draw", "p_away"), models):
-        scored = m.transform(scored).select(
-            *scored.columns, class_prob(F.col("probability"), 1).alias(name))
-    total = F.col("p_home") + F.col("p_draw") + F.col("p_away")
-    return scored.select("match_id", *[F.when(total > 0, F.col(n) / total)
-                                       .otherwise(F.lit(1.0 / 3)).alias(n)
-                                       for n in ("p_home", "p_draw", "p_away")])
+    return normalised_scores(class_scores(models, rows))
 
 
 def gbt_multiclass(data: ModelData, values: dict = GBT_GRID) -> BoostedSearch:
     """Grid-searched one-vs-rest boosted trees, chosen by mean rps over the
     stratified folds."""
     return search_boosted(
-        data, "fold", values, gbt_one_vs_rest,
+        data, "result", "fold", values, gbt_one_vs_rest,
         lambda models, rows: mean_rps(gbt_multiclass_probabilities(models, rows), rows).first()["mean_rps"])
 
 
@@ -128,15 +142,17 @@ class BoostedSearch:
     """The chosen setting's models, fitted on all training rows, and the scores of all
     settings (lower is better, nan when no fold could be scored)."""
 
-    models: list
+    models: list | boosting.Boosted
     candidates: list[dict]
     means: list[float]
     stds: list[float]
     best: int
 
-    @property
-    def model(self):
-        return self.models[0]
+    def scores(self, rows: DataFrame) -> DataFrame:
+        """``match_id`` and ``scores``, one per class model, of rows with features."""
+        if isinstance(self.models, boosting.Boosted):
+            return self.models.scores(rows)
+        return class_scores(self.models, rows)
 
 
 def first_rounds(model, rounds: int):
@@ -148,12 +164,16 @@ def first_rounds(model, rounds: int):
     return type(model)(kind(java.uid(), java.trees()[:rounds], java.treeWeights()[:rounds]))
 
 
-def search_boosted(data: ModelData, fold_col: str, values: dict, fit, score) -> BoostedSearch:
+def search_boosted(data: ModelData, kind: str, fold_col: str, values: dict, fit, score) -> BoostedSearch:
     """Score every setting of ``values`` over the folds and fit the best on all rows.
 
+    A training table that fits into every task is searched in one job. For a larger one
     ``fit(rows, params)`` returns models and ``score(models, rows)`` a number. Settings
     that differ in ``maxIter`` only share one fit per fold. Fits run side by side. A fold
     is scored when it and its complement have rows; ties go to the first setting."""
+    if boosting.fits(data):
+        models, candidates, found = boosting.search(data, kind, fold_col, values, SEED)
+        return summary(models, candidates, found)
     rounds = values["maxIter"]
     others = {k: v for k, v in values.items() if k != "maxIter"}
     settings = [dict(zip(others, combo)) for combo in itertools.product(*others.values())]
@@ -171,9 +191,16 @@ def search_boosted(data: ModelData, fold_col: str, values: dict, fit, score) ->
         found = list(pool.map(scores, itertools.product(settings, folds)))
     found = np.array(found, float).reshape(len(settings), len(folds), len(rounds))
     candidates = [s | {"maxIter": n} for s in settings for n in rounds]
-    if not len(folds):
+    found = found.transpose(0, 2, 1).reshape(len(candidates), len(folds))
+    result = summary([], candidates, found)
+    result.models = fit(train, candidates[result.best])
+    return result
+
+
+def summary(models, candidates: list[dict], scores: np.ndarray) -> BoostedSearch:
+    """Mean and spread of the ``scores`` (by candidate and fold) and the first best."""
+    if not scores.shape[1]:
         nan = [float("nan")] * len(candidates)
-        return BoostedSearch(fit(train, candidates[0]), candidates, nan, nan, 0)
-    means, stds = found.mean(axis=1).ravel(), found.std(axis=1).ravel()
-    best = int(np.argmin(means))
-    return BoostedSearch(fit(train, candidates[best]), candidates, means.tolist(), stds.tolist(), best)
+        return BoostedSearch(models, candidates, nan, nan, 0)
+    means = scores.mean(axis=1)
+    return BoostedSearch(models, candidates, means.tolist(), scores.std(axis=1).tolist(), int(means.argmin()))

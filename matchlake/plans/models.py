@@ -47,7 +47,7 @@ def gbt_multiclass(spark: SparkSession, data_dir: str, values: dict = trees.GBT_
     _, d = _data(spark, data_dir, params)
     if d.empty:
         return _empty(spark, PROBS)
-    return trees.gbt_multiclass_probabilities(trees.gbt_multiclass(d, values).models, d.test)
+    return trees.normalised_scores(trees.gbt_multiclass(d, values).scores(d.test))
 
 
 def l1_logistic(spark: SparkSession, data_dir: str,
@@ -103,7 +103,7 @@ def gbt_regress(spark: SparkSession, data_dir: str, values: dict = trees.GBT_GRI
     _, d = _data(spark, data_dir, params)
     if d.empty:
         return _empty(spark, GOALS)
-    return _goals(trees.gbt_regressor(d, values).model, d.test)
+    return trees.gbt_regressor(d, values).scores(d.test).select("match_id", F.col("scores")[0].alias("total_goals"))
 
 
 def dt_regress(spark: SparkSession, data_dir: str, values: dict = trees.DT_GRID,
@@ -119,9 +119,7 @@ def gbt_classify(spark: SparkSession, data_dir: str, values: dict = trees.GBT_GR
     _, d = _data(spark, data_dir, params)
     if d.empty:
         return _empty(spark, "match_id bigint, p_over double")
-    m = trees.gbt_over(d, values).model
-    return m.transform(d.test).select("match_id", class_prob(F.col("probability"), 1)
-                                      .alias("p_over"))
+    return trees.gbt_over(d, values).scores(d.test).select("match_id", F.col("scores")[0].alias("p_over"))
 
 
 def dt_classify(spark: SparkSession, data_dir: str, values: dict = trees.DT_GRID,

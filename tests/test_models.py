@@ -194,13 +194,52 @@ def test_first_rounds_equal_a_shorter_fit(spark):
         np.testing.assert_allclose(got, want)
 
 
-def test_boosted_search_beats_the_class_shares(spark):
-    from matchlake.models import trees
+@pytest.mark.parametrize("most_values", [0, 1 << 22])
+def test_boosted_search_beats_the_class_shares(spark, monkeypatch, most_values):
+    from matchlake.models import boosting, trees
 
+    monkeypatch.setattr(boosting, "MOST_VALUES", most_values)  # with 0 every fit is spread over the tasks
     df = spark.createDataFrame([(i, [float(i % 7), float(i % 3), 1.0, 0.5], i % 3) for i in range(90)],
                                "match_id long, x array<double>, result int")
     data = _model_data(df)
     data = replace(data, train=data.train.withColumn("fold", F.floor(F.col("match_id") / 4) % 8).checkpoint())
-    values = {"stepSize": [0.1, 0.3], "maxDepth": [2], "maxIter": [2, 6]}
+    values = {"stepSize": [0.1, 0.3], "maxDepth": [2], "maxIter": [2, 6], "subsamplingRate": [1.0],
+              "featureSubsetStrategy": ["1.0"], "minInstancesPerNode": [5]}
     found = trees.gbt_multiclass(data, values)
-    assert len(found.candidates) == 4 and found.means[found.best] == min(found.means) < 0.15
+    assert len(found.candidates) == 4 and found.means[found.best] == min(found.means) < 0.2
+    assert found.candidates[found.best] | {"stepSize": 0.3, "maxIter": 6} == found.candidates[found.best]
+    forecasts = trees.normalised_scores(found.scores(data.train)).join(df, "match_id").collect()
+    for r in forecasts:
+        p = (r["p_draw"], r["p_home"], r["p_away"])
+        assert abs(sum(p) - 1) < 1e-9 and max(p) == p[r["result"]]
+
+
+def test_boosted_tree_takes_the_best_splits():
+    from matchlake.models import boosting
+
+    rng = np.random.default_rng(2)
+    codes = rng.integers(0, boosting.BINS, (150, 5)).astype(np.uint8)
+    slope, curve = rng.normal(size=150), rng.random(150)
+    features = np.array([0, 2, 3])
+    levels, value = boosting.grow(codes, slope, curve, features, 2, 20)
+
+    def part(rows):
+        return slope[rows].sum() ** 2 / (curve[rows].sum() + boosting.RIDGE)
+
+    def best(rows):
+        splits = [(part(left) + part(right) - part(rows), f, c) for f in features for c in range(boosting.BINS)
+                  for left, right in [(rows[codes[rows, f] <= c], rows[codes[rows, f] > c])] if min(len(left), len(right)) >= 20]
+        return max(splits, key=lambda s: s[0], default=(0, 0, 0))
+
+    rows, nodes = np.arange(150), [np.arange(150)]
+    for feature, last in levels:
+        split = []
+        for node, f, c in zip(nodes, feature, last):
+            gained, *want = best(node)
+            assert [f, c] == want if gained > 1e-9 else c == boosting.BINS
+            split += [node[codes[node, f] <= c], node[codes[node, f] > c]]
+        nodes = split
+    leaf = boosting.leaves(levels, codes)
+    for i, node in enumerate(nodes):
+        assert set(rows[leaf == i]) == set(node)
+        np.testing.assert_allclose(value[i], -slope[node].sum() / (curve[node].sum() + boosting.RIDGE))
