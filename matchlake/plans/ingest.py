@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 
 from matchlake.operators import results as R
 from matchlake.plans.tables import write_table
-from matchlake.session import input_key, table_path
+from matchlake.session import cut_lineage, input_key, table_path
 from matchlake.sources import read_fixtures, read_landing_lines, read_odds, read_updates
+from matchlake.sources.archives import archived_files, archived_lines
 from matchlake.sources.landing import parse_fixture_lines, parse_odds_lines
 
 LANDED_ODDS_SCHEMA = T.StructType([
@@ -33,6 +34,7 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("file_name", T.StringType()),
 ])
 MANIFEST_SCHEMA = T.StructType([T.StructField("file_name", T.StringType())])
+LANDING_FIELD = T.StructField("landing_id", T.LongType())
 LANDED_ODDS_COLUMNS = ["file_name", "line_no", "match_id", "odd_bookmakers", "odd_epoch",
                        "variable", "value"]
 
@@ -44,9 +46,9 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return spark.createDataFrame([], schema)
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
+def _write_by_file(df: DataFrame, path: str, *more: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(path))
+     .partitionBy("file_name", *more).parquet(path))
 
 
 def ingest_landed_odds_to(lines: DataFrame, root: str) -> DataFrame:
@@ -75,6 +77,57 @@ def ingest_landed_odds(spark: SparkSession, data_dir: str, root: str | None = No
     return ingest_landed_odds_to(read_landing_lines(spark, data_dir), root)
 
 
+def _last_landings(entries: DataFrame) -> DataFrame:
+    """The greatest ``landing_id`` of every file; null if it has none."""
+    return entries.groupBy("file_name").agg(F.max("landing_id").alias("landing_id"))
+
+
+def refresh_landed_odds(archives: DataFrame, root: str) -> DataFrame:
+    """Bring the odds table in ``root`` up to date with landed zip ``archives`` (see
+    ``sources.archives``): a file that lands again replaces all rows it brought before.
+
+    Only the last landing of each 'bets_' file is unpacked, and only if the table doesn't
+    have it or a later one. Its typed rows go to ``odds/`` and its bad lines to
+    ``quarantine/``, each landing to a partition of its own; a list of finished landings
+    in ``landings/`` is written last. A reader takes the last listed landing of each file.
+    So the order in which archives arrive doesn't matter, an archive that comes twice
+    changes nothing, and after a stop the same call completes the table. A landing without
+    a good line leaves its file without rows.
+
+    Returns ``landed_odds(spark, root)``."""
+    spark = archives.sparkSession
+    entries = cut_lineage(archived_files(archives).where(F.col("file_name").startswith("bets_")))
+    done = _read_or_empty(spark, f"{root}/landings", T.StructType([*MANIFEST_SCHEMA, LANDING_FIELD]))
+    known = _last_landings(done).select("file_name", F.col("landing_id").alias("known"), F.lit(True).alias("has"))
+    new = (_last_landings(entries).join(known, "file_name", "left")
+           .where(F.col("has").isNull() | (F.col("landing_id") > F.coalesce("known", F.col("landing_id") - 1)))
+           .select("file_name", "landing_id"))
+    # the same landing may lie in several archives
+    todo = cut_lineage(entries.join(new.withColumnRenamed("landing_id", "last"), "file_name")
+                       .where(F.col("landing_id").eqNullSafe(F.col("last")))
+                       .groupBy("file_name", "landing_id").agg(F.min("path").alias("path")))
+    if not todo.isEmpty():
+        lines = archived_lines(archives.join(todo.select("path").distinct(), "path", "left_semi"))
+        parsed = parse_odds_lines(lines.join(todo.select("path", "file_name"), ["path", "file_name"], "left_semi"))
+        parsed = parsed.join(todo.select("file_name", "landing_id"), "file_name")
+        for name, schema, rows in (("odds", LANDED_ODDS_SCHEMA, parsed.where("reason is null")),
+                                   ("quarantine", QUARANTINE_SCHEMA, parsed.where("reason is not null"))):
+            _write_by_file(rows.select(*schema.names, "landing_id"), f"{root}/{name}", "landing_id")
+        todo.select("file_name", "landing_id").write.mode("append").parquet(f"{root}/landings")
+    return landed_odds(spark, root)
+
+
+def landed_odds(spark: SparkSession, root: str, name: str = "odds") -> DataFrame:
+    """The rows that every file's last landing brought: typed odds, or the bad lines with
+    ``name="quarantine"``."""
+    schema = LANDED_ODDS_SCHEMA if name == "odds" else QUARANTINE_SCHEMA
+    rows = _read_or_empty(spark, f"{root}/{name}", T.StructType([*schema, LANDING_FIELD]))
+    done = _read_or_empty(spark, f"{root}/landings", T.StructType([*MANIFEST_SCHEMA, LANDING_FIELD]))
+    last = _last_landings(done).withColumnRenamed("landing_id", "last")
+    return (rows.join(last, "file_name").where(F.col("landing_id").eqNullSafe(F.col("last")))
+            .select("file_name", "line_no", "landing_id", *[c for c in schema.names if c not in ("file_name", "line_no")]))
+
+
 def landed_fixture_quarantine(lines: DataFrame) -> DataFrame:
     return (parse_fixture_lines(lines).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "line", "reason"))
