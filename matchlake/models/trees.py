@@ -42,14 +42,19 @@ DT_GRID = {"minInstancesPerNode": [5, 10, 15], "minInfoGain": [0.0, 0.02, 0.1, 0
            "maxDepth": [3, 20]}
 
 
-def probabilities(model, rows: DataFrame) -> DataFrame:
-    """(match_id, p_home, p_draw, p_away) of a result classifier."""
+def with_probabilities(model, rows: DataFrame) -> DataFrame:
+    """``rows`` with the p_home, p_draw and p_away of a result classifier."""
     p = F.col("probability")
     return model.transform(rows).select(
-        "match_id", class_prob(p, HOME_WIN).alias("p_home"), class_prob(p, DRAW).alias("p_draw"),
+        *rows.columns, class_prob(p, HOME_WIN).alias("p_home"), class_prob(p, DRAW).alias("p_draw"),
         class_prob(p, AWAY_WIN).alias("p_away"))
 
 
+def probabilities(model, rows: DataFrame) -> DataFrame:
+    """(match_id, p_home, p_draw, p_away) of a result classifier."""
+    return with_probabilities(model, rows).select("match_id", "p_home", "p_draw", "p_away")
+
+
 def rf_classifier(data: ModelData, values: dict = RF_CLASSIFIER_GRID,
                   train_scores: bool = False) -> Tuned:
     est = RandomForestClassifier(labelCol="result", featuresCol="features", seed=SEED)

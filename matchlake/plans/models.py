@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.models import linear, projection, trees
+from matchlake.models import importance, linear, projection, trees
 from matchlake.models.data import ModelData, model_data
 from matchlake.models.evaluation import class_prob
 from matchlake.models.tuning import describe
@@ -206,6 +206,18 @@ def importance_select(spark: SparkSession, data_dir: str, threshold: float | Non
     return b.matrix.join(F.broadcast(keep), "feature").select(*b.matrix.columns)
 
 
+def permutation_importance(spark: SparkSession, data_dir: str, forest: dict = IMPORTANCE_FOREST,
+                           params: StudyParams | None = None) -> DataFrame:
+    """How much the forecasts of a forest depend on each feature: the rise in rps over the
+    test split when the feature is shuffled."""
+    b, d = _data(spark, data_dir, params)
+    if d.empty:
+        return b.matrix.select("feature").distinct().select(
+            "feature", F.lit(None).cast("double").alias("importance"), F.lit(None).cast("double").alias("base_rps"))
+    model = RandomForestClassifier(labelCol="result", featuresCol="features", seed=trees.SEED, **forest).fit(d.train)
+    return importance.permutation_importance(lambda rows: trees.with_probabilities(model, rows), d.test, d.names)
+
+
 def tune_rps(spark: SparkSession, data_dir: str, values: dict = trees.RF_CLASSIFIER_GRID,
              params: StudyParams | None = None) -> DataFrame:
     """Forest settings chosen by mean rps over the stratified folds, refitted

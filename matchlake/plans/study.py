@@ -18,7 +18,7 @@ from matchlake import defaults as D
 from matchlake.functions.odds import FEATURE_VARIABLES
 from matchlake.operators import features as feat
 from matchlake.operators import fixtures as fx
-from matchlake.operators import approx, form, quotes, splits, stats
+from matchlake.operators import approx, form, quotes, ratings, splits, standings, stats
 from matchlake.plans.tables import write_table
 from matchlake.session import cut_lineage, input_key
 from matchlake.sources import read_fixtures, read_odds
@@ -175,6 +175,17 @@ def team_match_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.team_match_flags(read_fixtures(spark, data_dir))
 
 
+def league_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's place in the league table before each of its fixtures."""
+    return standings.league_position(read_fixtures(spark, data_dir))
+
+
+def poisson_forecasts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Result forecasts of all fixtures from team ratings, which are written first."""
+    rated = write_table(ratings.team_ratings(read_fixtures(spark, data_dir)), f"team_ratings/{input_key(data_dir)}", root)
+    return ratings.poisson_forecasts(rated)
+
+
 def form_last1(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.form_group(read_fixtures(spark, data_dir), "last1")
 
