@@ -127,7 +127,12 @@ def repeated_passages(docs: DataFrame, sizes: Chunking = Chunking(), least_bytes
     and are left out; rows that repeat an id must be equal. Other columns are
     ignored. The chunk table is written to the shared folder."""
 
-    from xxhash import xxh3_64_intdigest
+    from xxhash import xxh3_128_digest
+
+    schema = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "before", "after", "digest")]
+                       + [("digest_more", pa.int32())])
+    # 96 bits: even among 10^12 chunks, two different ones hardly ever share them
+    digest = ["digest", "digest_more"]
 
     def chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -135,26 +140,26 @@ def repeated_passages(docs: DataFrame, sizes: Chunking = Chunking(), least_bytes
             raw, digests, begins, counts = data.tobytes(), [], [], []
             for start, ends in zip(at.tolist(), chunk_ends(data, at, sizes)):
                 own = [0, *ends[:-1]] if ends else []
-                digests += [xxh3_64_intdigest(raw[start + a : start + b]) for a, b in zip(own, ends)]
+                digests += [xxh3_128_digest(raw[start + a : start + b]) for a, b in zip(own, ends)]
                 begins += zip(own, ends, [0, *own[:-1]], [*ends[1:], *ends[-1:]])
                 counts.append(len(ends))
             first, last, before, after = np.array(begins, np.int64).reshape(-1, 4).T
+            found = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.repeat(batch.column(0).to_numpy(zero_copy_only=False), counts), pa.int64()),
                 pa.array(first), pa.array(last - first), pa.array(first - before), pa.array(after - last),
-                pa.array(np.array(digests, np.uint64).view(np.int64))],
-                ["doc_id", "start", "length", "before", "after", "digest"])
+                pa.array(found[:, 0]), pa.array(found[:, 1].astype(np.int32))], schema.names)
 
     spark = docs.sparkSession
     path = fresh_path(spark, "chunks")
     docs = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    docs.mapInArrow(chunked, "doc_id long, start long, length long, before long, after long, digest long").write.parquet(path)
+    docs.mapInArrow(chunked, "doc_id long, start long, length long, before long, after long, digest long, digest_more int").write.parquet(path)
     chunks = spark.read.parquet(path)
     place = F.struct("doc_id", "start")
     # saved first, so that Spark can split the join of a chunk with very many copies
-    first = cut_lineage(chunks.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = cut_lineage(chunks.groupBy(*digest).agg(F.min(place).alias("first"), F.count("*").alias("n"))
                         .where("n > 1").drop("n"))
-    repeats = chunks.join(first, "digest").where(place > F.col("first"))
+    repeats = chunks.join(first, digest).where(place > F.col("first"))
     # chunks that follow each other make one run
     order = Window.partitionBy("doc_id").orderBy("start")
     breaks = F.coalesce((F.lag(F.col("start") + F.col("length")).over(order) != F.col("start")).cast("int"), F.lit(1))
