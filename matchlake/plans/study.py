@@ -18,7 +18,7 @@ from matchlake import defaults as D
 from matchlake.functions.odds import FEATURE_VARIABLES
 from matchlake.operators import features as feat
 from matchlake.operators import fixtures as fx
-from matchlake.operators import approx, form, quotes, ratings, splits, standings, stats
+from matchlake.operators import approx, form, outlook, quotes, ratings, splits, standings, stats, timeline
 from matchlake.plans.tables import write_table
 from matchlake.session import cut_lineage, input_key
 from matchlake.sources import read_fixtures, read_odds
@@ -186,6 +186,11 @@ def poisson_forecasts(spark: SparkSession, data_dir: str, root: str | None = Non
     return ratings.poisson_forecasts(rated)
 
 
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's chance of each final position in its league's latest season."""
+    return outlook.season_outlook(read_fixtures(spark, data_dir))
+
+
 def form_last1(spark: SparkSession, data_dir: str) -> DataFrame:
     return form.form_group(read_fixtures(spark, data_dir), "last1")
 
@@ -232,6 +237,15 @@ def closing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.closing_quotes(read_odds(spark, data_dir))
 
 
+def market_timeline(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The sources' joint forecast over the week before kick-off. The mean score per lead
+    time is written as a table of its own."""
+    found = write_table(timeline.market_timeline(read_odds(spark, data_dir), read_fixtures(spark, data_dir)),
+                        f"market_timeline/{input_key(data_dir)}", root)
+    write_table(timeline.scores_by_lead(found), f"market_timeline_report/{input_key(data_dir)}", root)
+    return found
+
+
 def source_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureBuild(spark, data_dir).sources
 
