@@ -2,13 +2,20 @@
 
 Each stage takes the documents that the one before it left, and is written to the
 shared folder before the next one starts, so that a failed stage can be run again alone.
+
+``documents`` needs the columns ``text``, ``doc_id``, ``lang`` and ``n_chars``; others stay
+until packing. A null or empty text fails the quality rules. Rows without an id, or with one
+that others share, are judged one by one: of equal rows the first stays. An empty table
+gives no sequence.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from matchlake.llm import decontaminate, packing, quality_rules, simhash, suffix_dedup
+from matchlake.llm import decontaminate, packing, quality_rules, simhash, stage_report, suffix_dedup
 from matchlake.llm.tokens import default_tokenizer
 from matchlake.session import fresh_path
 
@@ -50,11 +57,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``sf_dir``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
+def run_stages(spark: SparkSession, docs: DataFrame, sf_dir: str,
+               stages: list = STAGES) -> Iterator[tuple[str, DataFrame]]:
+    """Apply the stages to ``docs``, yielding each one's name and written result."""
+    for name, stage in stages:
         path = fresh_path(spark, f"corpus/{name}")
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the ``documents`` table of ``sf_dir``."""
+    *_, (_, packed) = run_stages(spark, spark.read.parquet(f"{sf_dir}/documents.parquet"), sf_dir)
+    return packed
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents, bytes and tokens per source and language before and after every stage
+    that removes something; packing, the last stage, only arranges what is left."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return stage_report.stage_report(docs, run_stages(spark, docs, sf_dir, STAGES[:-1]), default_tokenizer())
