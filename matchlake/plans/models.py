@@ -11,7 +11,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchlake.models import importance, linear, projection, trees
+from matchlake.models import importance, linear, projection, pruning, trees
 from matchlake.models.data import ModelData, model_data
 from matchlake.models.evaluation import class_prob
 from matchlake.models.tuning import describe
@@ -19,6 +19,8 @@ from matchlake.plans.study import FeatureBuild, StudyParams
 
 PROBS = "match_id bigint, p_home double, p_draw double, p_away double"
 GOALS = "match_id bigint, total_goals double"
+PRUNED = ("target string, path string, feature string, threshold double, n_train bigint, value double, cost double, "
+          "split_until double, min_leaf int, alpha double, kept boolean")
 
 
 def _data(spark: SparkSession, data_dir: str, params: StudyParams | None = None):
@@ -134,6 +136,33 @@ def dt_classify(spark: SparkSession, data_dir: str, values: dict = trees.DT_GRID
         p_over.alias("p_over"))
 
 
+def pruned_trees(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
+    """Every node of the decision trees for total goals and for over 2.5 goals, with the
+    penalty per leaf from which on its split is given up (``split_until``). ``kept`` marks
+    the nodes that are left at the penalty ``alpha``, which is chosen over folds together
+    with the least number of fixtures in a leaf."""
+    _, d = _data(spark, data_dir, params)
+    if d.empty:
+        return _empty(spark, PRUNED)
+    return pruned_nodes(spark, d)
+
+
+def pruned_nodes(spark: SparkSession, d: ModelData) -> DataFrame:
+    rows = []
+    for name, found in pruning.pruned_trees(d).items():
+        tree, cost = found.tree, found.tree.cost(pruning.TARGETS[name].weight)
+        until, kept = pruning.split_until(tree.left, cost), {0}
+        for node, path in enumerate(tree.paths()):
+            inner = tree.left[node] >= 0
+            if node in kept and inner and until[node] > found.penalty:
+                kept |= {tree.left[node], tree.left[node] + 1}
+            rows.append((name, path, d.names[tree.feature[node]] if inner else None,
+                         float(tree.threshold[node]) if inner else None, int(tree.n[node]),
+                         float(tree.total[node] / tree.n[node]), float(cost[node]), float(until[node]) if inner else None,
+                         found.least, found.penalty, node in kept))
+    return spark.createDataFrame(rows, PRUNED)
+
+
 def lasso(spark: SparkSession, data_dir: str, params: StudyParams | None = None) -> DataFrame:
     """Lasso coefficients for total goals (raw features, with intercept)."""
     _, d = _data(spark, data_dir, params)
