@@ -91,21 +91,25 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                                  "key", "text")
     gone = found.where(F.size("hit_words") > 0).select(
         F.col("doc_id.id").alias("_gone"), F.col("doc_id.text_hash").alias("_hash")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(F.col("_gone")) & (F.xxhash64(docs[text_col]) == F.col("_hash")),
+    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]) & (F.xxhash64(docs[text_col]) == gone["_hash"]),
                      "left_anti")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = 10,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with every hit word, and what follows it up to the next word,
-    cut out of the text. Ids must be unique; other columns stay."""
-    found = find_benchmark_words(docs, benchmark, window, id_col, text_col).select(
-        F.col("doc_id").alias("_found"), "hit_words").where(F.size("hit_words") > 0)
+    cut out of the text. Every text is judged by itself, also where rows share an id or
+    have none; other columns stay."""
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    found = find_benchmark_words(docs.select(key.alias("key"), F.col(text_col).alias("text")), benchmark, window,
+                                 "key", "text").where(F.size("hit_words") > 0).dropDuplicates(["doc_id"])
+    found = found.select(F.col("doc_id.id").alias("_found"), F.col("doc_id.text_hash").alias("_hash"), "hit_words")
+    text, hits = docs[text_col], found["hit_words"]
     inside = r"[0-9A-Za-z[^\x00-\x7F]]"
-    head = F.regexp_extract(text_col, f"^(?s)(?:(?!{inside}).)*", 0)
-    pieces = F.regexp_extract_all(text_col, F.lit(f"(?s)({inside}+(?:(?!{inside}).)*)"), F.lit(1))
-    kept = F.filter(pieces, lambda _, i: ~F.array_contains("hit_words", i + 1))
-    cleaned = F.when(F.col("hit_words").isNull(), F.col(text_col)).otherwise(
+    head = F.regexp_extract(text, f"^(?s)(?:(?!{inside}).)*", 0)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)({inside}+(?:(?!{inside}).)*)"), F.lit(1))
+    kept = F.filter(pieces, lambda _, i: ~F.array_contains(hits, i + 1))
+    cleaned = F.when(hits.isNull(), text).otherwise(
         F.concat(head, F.array_join(kept, "")))
-    joined = docs.join(found, docs[id_col] == F.col("_found"), "left")
-    return joined.withColumn(text_col, cleaned).select(*docs.columns)
+    joined = docs.join(found, docs[id_col].eqNullSafe(found["_found"]) & (F.xxhash64(text) == found["_hash"]), "left")
+    return joined.select(*[cleaned.alias(c) if c == text_col else docs[c] for c in docs.columns])

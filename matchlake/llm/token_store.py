@@ -132,6 +132,33 @@ def read_shards(spark, path: str) -> DataFrame:
             .withColumn("start", F.col("before") + F.col("part_start")).drop("before"))
 
 
+def read_tokens(spark, path: str, first: int, last: int) -> DataFrame:
+    """The ids at the places ``first`` to ``last`` (exclusive) of the whole table: one row
+    for each shard that holds some, with ``start``, the place of its first id returned, and
+    ``token_ids``.
+
+    Places outside the table hold nothing. Parquet unpacks the pages of the shards that are
+    touched and skips the others; of those shards only the range's own chunks are decoded."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, n, levels in zip(*(c.to_pylist() for c in batch.columns)):
+                ids = token_range(levels, max(first - start, 0), min(last - start, n))
+                yield pa.RecordBatch.from_pydict({"start": [max(first, start)], "token_ids": [ids.astype(np.int64)]})
+
+    shards = read_shards(spark, path)
+    place = F.struct("part", "part_start")
+    ends = shards.where((F.col("start") < last) & (F.col("start") + F.col("n_tokens") > first) & F.lit(first < last)).agg(
+        F.min(place), F.max(place)).first()
+    if ends[0] is None:
+        return spark.createDataFrame([], "start long, token_ids array<long>")
+    # plain comparisons with constants, which the scan can use to skip pages
+    (low, low_start), (high, high_start) = ends
+    part, start = F.col("part"), F.col("part_start")
+    inside = (((part > low) | ((part == low) & (start >= low_start)))
+              & ((part < high) | ((part == high) & (start <= high_start))))
+    return shards.where(inside).select("start", "n_tokens", "levels").mapInArrow(cut, "start long, token_ids array<long>")
+
+
 def document_digests(spark, path: str) -> DataFrame:
     """Decode a token table: per document its place, length and the CRC-32 of its
     ids as little-endian unsigned 32-bit integers."""

@@ -132,6 +132,36 @@ def test_token_table_gives_every_id_back(spark, docs, rows, encoded, tmp_path):
     assert token_store.document_digests(spark, empty).collect() == []
 
 
+def test_ranges_are_read_from_the_written_table(spark, docs, encoded, tmp_path):
+    path = str(tmp_path / "tokens")
+    token_store.write_tokens(docs, path, default_tokenizer(), shard_tokens=300)
+    shards = token_store.read_shards(spark, path).orderBy("start").collect()
+    every = np.concatenate([token_store.token_range([level.asDict() for level in s["levels"]], 0, s["n_tokens"])
+                            for s in shards]).tolist()
+    assert sorted(every) == sorted(sum(encoded, [])) and len(shards) > 3
+    edge = shards[2]["start"]
+    for a, b in ((0, len(every) + 5), (edge - 1, edge + 1), (edge, edge + 1), (edge - 400, edge + 700),
+                 (7, 7), (len(every), len(every) + 9)):
+        rows = sorted(token_store.read_tokens(spark, path, a, b).collect())
+        assert sum((r["token_ids"] for r in rows), []) == every[max(a, 0) : b]
+        assert all(every[r["start"]] == r["token_ids"][0] for r in rows)
+
+
+def test_passages_are_cut_out_of_every_text_by_itself(spark):
+    """Repeated and missing ids, and columns named like those the operator works with."""
+    benchmark = spark.createDataFrame([("i", "one two three four")], "item_id string, text string")
+    rows = [(None, "a one two three four b", 1), (None, "clean words stay", 2), (5, "One, two three four!", 3),
+            (5, "also clean", 4), (5, "also clean", 4), (6, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, hit_words int")
+    docs = docs.selectExpr("*", "0 as _hash", "0 as _gone", "0 as _found")
+    left = decontaminate.remove_spans(docs, benchmark, window=4)
+    assert left.columns == docs.columns
+    assert sorted((r["hit_words"], r["text"]) for r in left.collect() if r["text"] is not None) == [
+        (1, "a b"), (2, "clean words stay"), (3, ""), (4, "also clean"), (4, "also clean")]
+    kept = decontaminate.drop_contaminated(docs, benchmark, window=4)
+    assert sorted(r["hit_words"] for r in kept.collect()) == [2, 4, 4, 5]
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(2).choice([0, 5, 255, 256, 65535, 65536, 2**24, 2**32 - 1], 3000).astype(np.uint32)
     levels = token_store.pack(ids)
