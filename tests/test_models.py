@@ -177,6 +177,21 @@ def test_ordinal_logit_learns_ordered_classes(spark):
     assert np.mean(pick == truth) > 0.85
 
 
+def test_unfinished_logistic_fits_are_reported(spark, recwarn):
+    from matchlake.models.linear import l1_logistic, multinomial_lr
+
+    df, *_ = built_rows(spark, n=120, p=4, seed=9)
+    data = _model_data(df)
+    data = replace(data, train=data.train.withColumn("fold", (F.col("match_id") % 2).cast("int")).checkpoint(), n_folds=2)
+    for fit in (ordinal_logit, multinomial_lr, l1_logistic):
+        recwarn.clear()
+        fit(data, max_iter=1)
+        assert any("stopped after 1 iterations" in str(w.message) for w in recwarn.list), fit
+    recwarn.clear()
+    ordinal_logit(data)
+    assert not any("stopped after" in str(w.message) for w in recwarn.list)
+
+
 def test_first_rounds_equal_a_shorter_fit(spark):
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
