@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from matchlake.operators import approx, splits
-from matchlake.operators.features import safe_name
+from matchlake.operators.features import odds_features, safe_name
 from matchlake.operators.quotes import valid_quotes
 from matchlake.plans import study
 from matchlake.sources import read_odds
@@ -83,3 +83,21 @@ def test_odds_features_wide_round_trips_to_long(spark, sf0001):
     assert (a.match_id.to_numpy() == b.match_id.to_numpy()).all()
     assert (a.feature.to_numpy() == b.feature.to_numpy()).all()
     np.testing.assert_allclose(a.value.to_numpy(float), b.value.to_numpy(float), rtol=1e-12)
+
+
+def test_quotes_of_one_source_are_spread_over_tasks(spark):
+    """The quotes are made up for the test."""
+    quotes = spark.createDataFrame([(i, "A", 1_500_000_000, "odd_1", 2.0) for i in range(200)],
+                                   "match_id long, odd_bookmakers string, odd_epoch long, variable string, value double")
+    sources = spark.createDataFrame([("A",)], "odd_bookmakers string")
+    names = ["spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    before = {name: spark.conf.get(name) for name in names}
+    try:
+        for name, value in zip(names, ["false", "-1"]):
+            spark.conf.set(name, value)
+        got = odds_features(quotes, sources).withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got.match_id.nunique() == 200
+    assert got.task.nunique() > 1
