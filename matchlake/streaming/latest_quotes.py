@@ -1,86 +1,56 @@
 """Latest valid quote per fixture, source and bet variable, kept by a stream.
 
-State is kept per match_id (one Python call per fixture and micro-batch, with
-the fixture's rows handled as vectorised pandas): for every (source,
-variable) the greatest valid epoch seen and the sum and count of values at it.
-A row with a later epoch resets the entry, a row at the same epoch adds to
-it, an earlier row is ignored; repeated rows each count. Nothing is dropped as
-late; the state of one fixture is bounded by its sources times variables.
+Every micro-batch is reduced to one entry per (fixture, source, variable): the greatest
+valid epoch in it, and the sum and count of the values at that epoch. The entries go to a
+change log, one folder per batch. The state table merges the log: a later epoch wins, and
+entries of the same epoch are added up, so the order in which rows arrive does not matter
+and none is dropped as late; repeated rows each count. Progress is kept in the stream's
+checkpoint, and a batch that is repeated after a restart replaces its own folder.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from matchlake.functions.odds import valid_quote
 from matchlake.session import input_key, table_path
 from matchlake.sources.tables import ODDS_SCHEMA
-from matchlake.streaming.io import change_log_writer, current_state, read_stream
+from matchlake.streaming.io import change_log_writer, read_stream
 
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("match_id", T.LongType()),
-    T.StructField("odd_bookmakers", T.StringType()),
-    T.StructField("variable", T.StringType()),
-    T.StructField("odd_epoch", T.LongType()),
-    T.StructField("value", T.DoubleType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("sources", T.ArrayType(T.StringType())),
-    T.StructField("variables", T.ArrayType(T.StringType())),
-    T.StructField("epochs", T.ArrayType(T.LongType())),
-    T.StructField("sums", T.ArrayType(T.DoubleType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-])
-KEY = ["odd_bookmakers", "variable"]
+KEY = ["match_id", "odd_bookmakers", "variable"]
 
 
-def fold_quotes(key: tuple, batches: Iterator[pd.DataFrame],
-                state: GroupState) -> Iterator[pd.DataFrame]:
-    (match_id,) = key
-    parts = []
-    if state.exists:
-        src, var, ep, sm, ct = state.get
-        parts.append(pd.DataFrame({"odd_bookmakers": src, "variable": var, "odd_epoch": ep,
-                                   "s": sm, "n": ct}))
-    for pdf in batches:
-        parts.append(pdf.groupby(KEY + ["odd_epoch"], as_index=False)
-                     .agg(s=("value", "sum"), n=("value", "size")))
-    allrows = pd.concat(parts, ignore_index=True)
-    allrows["odd_epoch"] = allrows["odd_epoch"].astype("int64")
-    top = allrows.groupby(KEY)["odd_epoch"].transform("max")
-    latest = (allrows[allrows["odd_epoch"] == top]
-              .groupby(KEY + ["odd_epoch"], as_index=False).agg(s=("s", "sum"), n=("n", "sum")))
-    state.update((latest["odd_bookmakers"].tolist(), latest["variable"].tolist(),
-                  latest["odd_epoch"].astype("int64").tolist(), latest["s"].astype(float).tolist(),
-                  latest["n"].astype("int64").tolist()))
-    yield pd.DataFrame({"match_id": match_id, "odd_bookmakers": latest["odd_bookmakers"],
-                        "variable": latest["variable"], "odd_epoch": latest["odd_epoch"],
-                        "value": latest["s"] / latest["n"]})
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """Per key the greatest ``odd_epoch`` of ``entries`` with the sums of ``total`` and
+    ``n_values`` at it. Quotes seldom share an epoch, so the rows are dealt by key once
+    rather than combined before two shuffles."""
+    per_epoch = entries.repartition(*KEY).groupBy(*KEY, "odd_epoch").agg(F.sum("total").alias("total"), F.sum("n_values").alias("n_values"))
+    return per_epoch.groupBy(*KEY).agg(
+        F.max("odd_epoch").alias("odd_epoch"), F.max_by("total", "odd_epoch").alias("total"),
+        F.max_by("n_values", "odd_epoch").alias("n_values"))
 
 
-def latest_quotes_stream(odds: DataFrame) -> DataFrame:
-    valid = odds.where(valid_quote(F.col("value"), F.col("odd_epoch")))
-    return valid.groupBy("match_id").applyInPandasWithState(
-        fold_quotes, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def quote_entries(odds: DataFrame) -> DataFrame:
+    """Every valid quote as an entry of its own."""
+    return odds.where(valid_quote(F.col("value"), F.col("odd_epoch"))).select(
+        *KEY, "odd_epoch", F.col("value").alias("total"), F.lit(1).cast("long").alias("n_values"))
 
 
 def run_latest_quotes(spark: SparkSession, source: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    stream = read_stream(spark, source, ODDS_SCHEMA, max_files_per_trigger)
-    q = (latest_quotes_stream(stream).writeStream.outputMode("update")
-         .foreachBatch(change_log_writer(f"{root}/changes"))
+    """Run (or resume) the stream over ``source`` until the data present is processed,
+    then return the state table."""
+    write = change_log_writer(f"{root}/changes")
+    q = (quote_entries(read_stream(spark, source, ODDS_SCHEMA, max_files_per_trigger)).writeStream
+         .foreachBatch(lambda batch, batch_id: write(latest_entries(batch), batch_id))
          .option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return current_state(spark, f"{root}/changes", ["match_id", *KEY], ["odd_epoch", "value"])
+    return latest_entries(spark.read.parquet(f"{root}/changes")).select(
+        *KEY, "odd_epoch", (F.col("total") / F.col("n_values")).alias("value"))
 
 
 def stream_latest_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    root = root or table_path(spark, f"latest_quotes/{input_key(data_dir)}")
+    root = root or table_path(spark, f"latest_quote_log/{input_key(data_dir)}")
     return run_latest_quotes(spark, f"{data_dir.rstrip('/')}/odds.parquet", root)

@@ -60,6 +60,21 @@ def test_latest_quotes_stream_resumes(spark, tmp_path, sf0001):
     _resumed_equals_one_shot(spark, tmp_path, "odds", ["match_id"], run_latest_quotes, sf0001)
 
 
+def test_a_batch_of_quotes_logs_only_what_it_brings(spark, tmp_path):
+    """The quotes are made up for the test."""
+    source, root = tmp_path / "source", str(tmp_path / "root")
+    source.mkdir()
+    batches = [[(1, "A", 100, "odd_1", 2.0), (1, "A", 100, "odd_x", 3.0), (1, "B", 100, "odd_1", 1.0)],
+               [(1, "A", 100, "odd_1", 4.0), (1, "A", 90, "odd_x", 9.0), (1, "A", None, "odd_x", 9.0)],
+               [(1, "A", 110, "odd_x", 5.0)]]
+    for i, rows in enumerate(batches):
+        table = pd.DataFrame(rows, columns=["match_id", "odd_bookmakers", "odd_epoch", "variable", "value"])
+        table.astype({"odd_epoch": "Int64"}).to_parquet(source / f"part-{i}.parquet")
+        found = run_latest_quotes(spark, str(source), root)
+    assert sorted(map(tuple, found.collect())) == [(1, "A", "odd_1", 100, 3.0), (1, "A", "odd_x", 110, 5.0)]
+    assert spark.read.parquet(f"{root}/changes/batch_id=2").count() == 1
+
+
 def test_landed_odds_ingest_rerun_adds_nothing(spark, tmp_path, sf001):
     lines = read_landing_lines(spark, sf001)
     files = sorted(r["file_name"] for r in lines.select("file_name").distinct().collect())
