@@ -101,3 +101,13 @@ def test_quotes_of_one_source_are_spread_over_tasks(spark):
             spark.conf.set(name, value)
     assert got.match_id.nunique() == 200
     assert got.task.nunique() > 1
+
+
+def test_summaries_of_quotes_are_spread_over_all_parts(spark):
+    # made-up quotes: few enough for one part, if small parts were merged
+    odds = spark.createDataFrame([(i, "One", 100, variable, 3.0) for i in range(400) for variable in ("odd_1", "odd_x", "odd_2")],
+                                 "match_id long, odd_bookmakers string, odd_epoch long, variable string, value double")
+    found = odds_features(odds, spark.createDataFrame([("One",)], "odd_bookmakers string"))
+    parts = found.groupBy(F.spark_partition_id().alias("part")).agg(F.count_distinct("match_id").alias("n")).collect()
+    assert len(parts) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(row["n"] for row in parts) == 400  # a fixture's quotes lie together
