@@ -229,6 +229,32 @@ def test_boosted_search_beats_the_class_shares(spark, monkeypatch, most_values):
         assert abs(sum(p) - 1) < 1e-9 and max(p) == p[r["result"]]
 
 
+@pytest.mark.parametrize("most_values", [0, 1 << 22])
+def test_forest_search_scores_every_setting(spark, monkeypatch, most_values):
+    from matchlake.models import boosting, trees
+
+    monkeypatch.setattr(boosting, "MOST_VALUES", most_values)  # with 0 every fit is spread over the tasks
+    if most_values:  # the driver must not hold the trees of a forest
+        monkeypatch.setattr(trees, "rf_classifier", None)
+        monkeypatch.setattr(trees, "rf_regressor", None)
+    df = spark.createDataFrame([(i, [float(i % 7), float(i % 3), 1.0, 0.5], i % 3, i % 3) for i in range(120)],
+                               "match_id long, x array<double>, result int, total_score int")
+    data = _model_data(df)
+    fold = F.floor(F.col("match_id") / 4) % 8
+    data = replace(data, train=data.train.withColumns({"fold": fold, "plain_fold": fold}).checkpoint())
+    values = {"numTrees": [30], "featureSubsetStrategy": ["1", "all"], "minInstancesPerNode": [2], "maxDepth": [1, 5]}
+    found = trees.forest_search(data, "result", values, train_scores=True)
+    assert found.settings[found.best] == "featureSubsetStrategy=all, maxDepth=5, minInstancesPerNode=2, numTrees=30"
+    assert found.means[found.best] == min(found.means) < 0.05 < found.means[2] and found.train_means[found.best] < 0.05
+    forecasts, again = (found.forecasts(data.train).join(df, "match_id").orderBy("match_id").collect() for _ in range(2))
+    assert len(forecasts) == data.n_train and forecasts == again
+    for r in forecasts:
+        p = (r["p_draw"], r["p_home"], r["p_away"])
+        assert abs(sum(p) - 1) < 1e-9 and max(p) == p[r["result"]]
+    goals = trees.forest_search(data, "goals", values).forecasts(data.train).join(df, "match_id").collect()
+    assert len(goals) == data.n_train and max(abs(r["total_goals"] - r["total_score"]) for r in goals) < 0.5
+
+
 def test_boosted_tree_takes_the_best_splits():
     from matchlake.models import boosting
 
