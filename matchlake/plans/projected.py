@@ -57,7 +57,7 @@ def all_forecasts(data: ModelData) -> dict[str, DataFrame]:
     """Forecasts of every model for all rows, learned from the training rows."""
     rows = data.rows
     return {
-        "random_forest": trees.probabilities(trees.rf_classifier(data, FOREST_GRID).model, rows),
+        "random_forest": trees.forest_search(data, "result", FOREST_GRID).forecasts(rows),
         "boosted_trees": trees.normalised_scores(trees.gbt_multiclass(data, BOOSTING_GRID).scores(rows)),
         "lda": projection.lda_probabilities(rows, projection.lda(data.train)),
         "ordinal_logit": linear.ordinal_probabilities(linear.ordinal_logit(data), rows),
